@@ -1,0 +1,24 @@
+"""Join helpers.
+
+Broadcasting removes a shuffle and the skew that comes with a hot join key,
+but only a side whose size has been checked may be broadcast.  The check here
+counts the side's rows (a cheap, footer-only job for a plain Parquet scan);
+beyond the bound the plain join is kept and adaptive execution decides at run
+time, splitting skewed partitions if needed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows below which a dimension-sized side is broadcast to every task.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Return ``df`` marked for broadcast when it has at most ``max_rows`` rows."""
+    if max_rows <= 0:
+        return df
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
