@@ -6,19 +6,16 @@ import datetime as dt
 import decimal
 import math
 import os
-import sys
 from collections import Counter
 from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from carelake.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from carelake.session import build_session
+
     session = build_session(master="local[4]", shuffle_partitions=8)
     yield session
 
