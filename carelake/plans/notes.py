@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators import ckd_model, notes
 from carelake.session import configure
-from carelake.sources.csv import write_csv
+from carelake.sources.csv import read_notes_csv, write_csv
 from carelake.sources.tables import location_for, read_table, write_parquet
 
 
@@ -43,6 +43,12 @@ def note_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return without_text
 
 
+def note_features_from_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Note features of notes delivered as CSV (header, quoted multi-line text)."""
+    configure(spark)
+    return notes.note_features(read_notes_csv(spark, csv_path), notes.default_stop_words())
+
+
 def note_model_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return notes.note_model_features(clinical_notes(spark, base_dir))
 

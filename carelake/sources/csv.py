@@ -22,7 +22,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with ``df`` as CSV that ``read_csv`` reads back unchanged."""
+    """Overwrite ``path`` with ``df`` as CSV that ``read_csv`` reads back.
+
+    Values come back unchanged, except that CSV spells NULL and '' alike, so
+    both read back as NULL.
+    """
     df.write.mode("overwrite").options(**CSV_OPTIONS).option("quoteAll", "true").csv(path)
 
 
