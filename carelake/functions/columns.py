@@ -26,6 +26,14 @@ def iso_timestamp(text: Column) -> Column:
     return F.when(text.rlike(FULL_DATE_PREFIX), F.try_to_timestamp(text))
 
 
+def iso_text(ts: Column) -> Column:
+    """A timestamp as ISO-8601 text in UTC to the millisecond (``2020-03-01T10:00:00.000Z``).
+
+    The session time zone is UTC (see ``carelake.session``), so the text is UTC.
+    """
+    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+
+
 def utc_date(text: Column) -> Column:
     """ISO text -> its UTC calendar date; a bare date is itself, anything else NULL."""
     return F.when(text.rlike(BARE_DATE), F.try_to_date(text)).otherwise(

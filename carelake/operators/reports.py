@@ -37,6 +37,12 @@ def top_k(
     return ranked.select(rank_col, name, value)
 
 
+def preview(df: DataFrame, order_by: str | list[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows by ``order_by``, for inspection (a fixed order, so repeatable)."""
+    keys = [order_by] if isinstance(order_by, str) else list(order_by)
+    return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys]).limit(n)
+
+
 def top_organizations(fact: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` organization names with the largest fan-out claim totals."""
     return top_k(totals_by(fact, "organization_name"), "total_claims", "organization_name", k)

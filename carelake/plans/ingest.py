@@ -98,6 +98,20 @@ def stage_bundles(spark: SparkSession, base_dir: str) -> DataFrame:
     return staged.select(*ingest.STAGING_COLUMNS)
 
 
+def register_staging_views(spark: SparkSession, staged: DataFrame, prefix: str = "staging_") -> list[str]:
+    """One temporary view per supported type over the staging table, e.g. ``staging_claim``.
+
+    Each view is a filter on the partition column, so queries on a view read
+    only that type's files.  Returns the view names.
+    """
+    names = []
+    for resource_type in ingest.SUPPORTED_TYPES:
+        name = prefix + "".join("_" + c.lower() if c.isupper() else c for c in resource_type).lstrip("_")
+        staged.where(F.col("resource_type") == F.lit(resource_type)).createOrReplaceTempView(name)
+        names.append(name)
+    return names
+
+
 def bundle_resources(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.bundle_resources(_entries(spark, base_dir))
 
