@@ -215,18 +215,27 @@ def _reject_reason(it: Column) -> Column:
     return reason
 
 
-def _eob_items_with_reason(staged: DataFrame) -> DataFrame:
+def eob_items_with_reason(staged: DataFrame) -> DataFrame:
+    """Every EOB item (``eob_id, item_position, it, load_timestamp``) with its reject reason.
+
+    ``reason`` is NULL for an accepted item.  Both the accepted items and the
+    rejects derive from this one parse, so a job writing both can compute it
+    once.
+    """
     items = _items(staged_of_type(staged, "ExplanationOfBenefit"), "eob_id")
     return items.withColumn("reason", _reject_reason(F.col("it")))
 
 
+def rejected_items(with_reason: DataFrame) -> DataFrame:
+    """The items of ``eob_items_with_reason`` that carry a reason: ``eob_id, item_position, reason``."""
+    return with_reason.where(F.col("reason").isNotNull()).select(
+        "eob_id", F.col("item_position").cast("int").alias("item_position"), "reason"
+    )
+
+
 def eob_item_rejects(staged: DataFrame) -> DataFrame:
     """EOB items with a non-numeric value in a numeric field, and the first such field."""
-    return (
-        _eob_items_with_reason(staged)
-        .where(F.col("reason").isNotNull())
-        .select("eob_id", F.col("item_position").cast("int").alias("item_position"), "reason")
-    )
+    return rejected_items(eob_items_with_reason(staged))
 
 
 def _zero_to_null(x: Column) -> Column:
@@ -235,6 +244,11 @@ def _zero_to_null(x: Column) -> Column:
 
 def curate_eob_items(staged: DataFrame) -> DataFrame:
     """One row per accepted EOB item: codes, period, location, quantities, money and adjudications."""
+    return accepted_items(eob_items_with_reason(staged))
+
+
+def accepted_items(with_reason: DataFrame) -> DataFrame:
+    """The curated rows of the items of ``eob_items_with_reason`` that carry no reason."""
     it = F.col("it")
     category = first_or_self(it, "$.category")
     product = first_or_self(it, "$.productOrService")
@@ -267,7 +281,7 @@ def curate_eob_items(staged: DataFrame) -> DataFrame:
             get(a, "$.currency").alias("currency"),
         ),
     )
-    accepted = _eob_items_with_reason(staged).where(F.col("reason").isNull())
+    accepted = with_reason.where(F.col("reason").isNull())
     return accepted.select(
         "eob_id",
         F.col("item_position").cast("int").alias("item_position"),

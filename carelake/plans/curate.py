@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import curate, reports, warehouse
@@ -58,9 +59,19 @@ def curate_observations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def curate_eob_items(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the rejected items first, then the accepted ones; return the accepted table."""
-    _curate(spark, base_dir, "eob_item_rejects", curate.eob_item_rejects)
-    return _curate(spark, base_dir, "eob_items", curate.curate_eob_items)
+    """Write the rejected items first, then the accepted ones; return the accepted table.
+
+    The items are parsed and checked once; both tables are written from that
+    result, kept on the executors (memory, then disk) between the two writes.
+    A lost executor's share is recomputed from the staged input.
+    """
+    root = curated_location(spark, base_dir)
+    items = curate.eob_items_with_reason(staged_resources(spark, base_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_parquet(curate.rejected_items(items), f"{root}/eob_item_rejects")
+        return write_parquet(curate.accepted_items(items), f"{root}/eob_items")
+    finally:
+        items.unpersist()
 
 
 def eob_item_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
