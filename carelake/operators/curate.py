@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.columns import after_last_colon, iso_timestamp, reference_id
+from carelake.functions.columns import after_last_colon, iso_timestamp, money_total, reference_id
 from carelake.functions.variants import (
     IDENTIFIER_TYPE,
     array_of,
@@ -90,12 +90,13 @@ def curate_claims(staged: DataFrame) -> DataFrame:
     )
 
 
-def _items(parsed: DataFrame, id_name: str) -> DataFrame:
+def _items(parsed: DataFrame, id_name: str, *keep: str) -> DataFrame:
     """One row per element of ``item``: ``<id_name>, item_position, it`` plus the parent columns."""
     return parsed.select(
         get(F.col("v"), "$.id").alias(id_name),
         "v",
         "load_timestamp",
+        *keep,
         F.posexplode(array_of(F.col("v"), "$.item")).alias("item_position", "it"),
     )
 
@@ -247,8 +248,11 @@ def curate_eob_items(staged: DataFrame) -> DataFrame:
     return accepted_items(eob_items_with_reason(staged))
 
 
-def accepted_items(with_reason: DataFrame) -> DataFrame:
-    """The curated rows of the items of ``eob_items_with_reason`` that carry no reason."""
+def accepted_items(with_reason: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The curated rows of the items of ``eob_items_with_reason`` that carry no reason.
+
+    ``keep`` names further columns of ``with_reason`` to carry along.
+    """
     it = F.col("it")
     category = first_or_self(it, "$.category")
     product = first_or_self(it, "$.productOrService")
@@ -309,6 +313,7 @@ def accepted_items(with_reason: DataFrame) -> DataFrame:
         adjudication.alias("adjudication"),
         amount.alias("amount"),
         "load_timestamp",
+        *keep,
     )
 
 
@@ -323,20 +328,30 @@ def _contained_coverages(staged: DataFrame) -> DataFrame:
     return exploded.where(get(F.col("c"), "$.resourceType") == F.lit("Coverage"))
 
 
-def curate_eob_coverage(staged: DataFrame) -> DataFrame:
-    """One row per Coverage contained in an EOB, with the focal flag its insurance gives it."""
-    c = F.col("c")
-    own_id = get(c, "$.id")
-    type_ = first_or_self(c, "$.type")
-    type_display = first_coding(type_, "display")
-    insurance = F.transform(
-        array_of(F.col("v"), "$.insurance"),
+def _insurance_refs(eob: Column) -> Column:
+    """The EOB's insurance entries as ``(ref, focal)``; ``ref`` is a contained id without its ``#``."""
+    return F.transform(
+        array_of(eob, "$.insurance"),
         lambda i: F.struct(
             F.regexp_replace(get(i, "$.coverage.reference"), r"^#", "").alias("ref"),
             get(i, "$.focal", "boolean").alias("focal"),
         ),
     )
+
+
+def _focal_flag(insurance: Column, own_id: Column) -> Column:
+    """The focal flag of the last insurance entry naming ``own_id`` (NULL when none does)."""
     matching = F.filter(insurance, lambda i: i["ref"] == own_id)
+    return F.when(own_id.isNotNull(), F.try_element_at(matching, F.lit(-1))["focal"])
+
+
+def curate_eob_coverage(staged: DataFrame) -> DataFrame:
+    """One row per Coverage contained in an EOB, with the focal flag its insurance gives it."""
+    c = F.col("c")
+    own_id = get(c, "$.id")
+    type_ = first_or_self(c, "$.type")
+    type_display = first_coding(type_, "display")
+    insurance = _insurance_refs(F.col("v"))
     return _contained_coverages(staged).select(
         "eob_id",
         F.col("contained_position").cast("int").alias("contained_position"),
@@ -360,7 +375,7 @@ def curate_eob_coverage(staged: DataFrame) -> DataFrame:
         get(c, "$.subscriber.reference").alias("subscriber_id"),
         iso_timestamp(get(c, "$.period.start")).alias("period_start"),
         iso_timestamp(get(c, "$.period.end")).alias("period_end"),
-        F.when(own_id.isNotNull(), F.try_element_at(matching, F.lit(-1))["focal"]).alias("focal"),
+        _focal_flag(insurance, own_id).alias("focal"),
         "load_timestamp",
     )
 
@@ -385,3 +400,38 @@ def coverage_stats(counts: DataFrame) -> DataFrame:
         F.coalesce(F.max(n), F.lit(0)).cast("bigint").alias("max_coverages"),
         F.coalesce(F.avg(n), F.lit(0.0)).alias("mean_coverages"),
     )
+
+
+def eob_payor(eob: Column) -> Column:
+    """The payor that answers for an EOB's items.
+
+    It is the first payor display of the first contained Coverage that the
+    EOB's insurance marks focal (as ``curate_eob_coverage`` flags it), else of
+    the first contained Coverage; NULL when the EOB contains no Coverage.
+    """
+    coverages = F.filter(array_of(eob, "$.contained"), lambda c: get(c, "$.resourceType") == F.lit("Coverage"))
+    insurance = _insurance_refs(eob)
+    focal = F.filter(coverages, lambda c: F.coalesce(_focal_flag(insurance, get(c, "$.id")), F.lit(False)))
+    chosen = F.coalesce(F.try_element_at(focal, F.lit(1)), F.try_element_at(coverages, F.lit(1)))
+    return get(chosen, "$.payor[0].display")
+
+
+def eob_item_totals(staged: DataFrame) -> DataFrame:
+    """Billed value of accepted EOB items per product, payor and currency.
+
+    Columns: ``product_code, product_display, payor, net_currency, item_count,
+    priced_items, total_net``.  Every accepted item counts in exactly one
+    group, under its EOB's ``eob_payor``; ``total_net`` is the exact sum of the
+    items' ``net_value`` (as ``curate_eob_items`` defines it), NULL when no item
+    of the group has one.  The payor is taken from the EOB's own contained
+    coverages in the same pass that explodes its items, so no join is needed;
+    the grouping combines map-side before its one shuffle.
+    """
+    parsed = staged_of_type(staged, "ExplanationOfBenefit").withColumn("payor", eob_payor(F.col("v")))
+    items = _items(parsed, "eob_id", "payor").withColumn("reason", _reject_reason(F.col("it")))
+    accepted = accepted_items(items, keep=("payor",))
+    return accepted.groupBy("product_code", "product_display", "payor", "net_currency").agg(
+        F.count(F.lit(1)).alias("item_count"),
+        F.count("net_value").alias("priced_items"),
+        money_total(F.col("net_value")).alias("total_net"),
+    )

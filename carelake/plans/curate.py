@@ -90,6 +90,11 @@ def coverage_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return curate.coverage_stats(curate.coverage_count(staged_resources(spark, base_dir)))
 
 
+def eob_item_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Billed EOB item totals per product, payor and currency, from the staged resources."""
+    return curate.eob_item_totals(staged_resources(spark, base_dir))
+
+
 def resources_to_top_organizations(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """Staged resources -> five curated tables -> fact table -> top ``k`` organizations by claim total."""
     root = curated_location(spark, base_dir)

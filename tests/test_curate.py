@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import json
 import re
 from collections import Counter
@@ -279,3 +280,34 @@ def test_coverage_count_matches_contained_coverages(staged):
         expected[text(field(v, "id"))] += n
     counts = {r[0]: r[1] for r in curate.coverage_count(df).collect()}
     assert sum(counts.values()) == sum(expected.values())
+
+
+def _cents(x):
+    return decimal.Decimal(repr(x)).quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP)
+
+
+def test_eob_item_totals_match_items_under_their_coverage_payor(staged):
+    df, _ = staged
+    coverages = {}
+    for eob_id, position, payor, focal in curate.curate_eob_coverage(df).select(
+        "eob_id", "contained_position", "payor", "focal"
+    ).collect():
+        coverages.setdefault(eob_id, []).append((position, payor, bool(focal)))
+    payor_of = {}
+    for eob_id, found in coverages.items():
+        found.sort()
+        chosen = next((c for c in found if c[2]), found[0])
+        payor_of[eob_id] = chosen[1]
+    groups = {}
+    for eob_id, code, display, currency, net in curate.curate_eob_items(df).select(
+        "eob_id", "product_code", "product_display", "net_currency", "net_value"
+    ).collect():
+        g = groups.setdefault((code, display, payor_of.get(eob_id), currency), [0, 0, None])
+        g[0] += 1
+        if net is not None:
+            g[1] += 1
+            g[2] = (g[2] or decimal.Decimal(0)) + _cents(net)
+    expected = Counter(
+        (key + (n, priced, None if total is None else round(float(total), 6))) for key, (n, priced, total) in groups.items()
+    )
+    assert_same_multiset(rows_of_spark(curate.eob_item_totals(df)), expected)
