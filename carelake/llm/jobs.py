@@ -3,11 +3,34 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carelake.llm import simhash
+from carelake.llm import language, quality, simhash
+from carelake.llm.common import bucket_of
 from carelake.sources.tables import read_table
 
+QUALITY_THRESHOLD = 0.3
+
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_groups(read_table(spark, base_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every document, learned from the three quarters that are not held out."""
+    docs = read_table(spark, base_dir, "documents")
+    held_out = bucket_of("doc_id", 4) == 2
+    model = language.train(docs.where(~held_out))
+    found = language.identify_languages(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels that are not held out."""
+    docs, labels = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")
+    held_out = bucket_of("doc_id", 5) == 0
+    model = quality.train(docs, labels.where(~held_out))
+    scored = quality.score_quality(docs, model)
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
