@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import language, quality, simhash
-from carelake.llm.common import bucket_of
+from carelake.llm import language, packing, quality, simhash, token_files
+from carelake.llm.common import bucket_of, new_folder
+from carelake.llm.tokens import read_tokenizer
 from carelake.sources.tables import read_table
 
 QUALITY_THRESHOLD = 0.3
 
 
+def tokenizer_file(name: str) -> str:
+    """Path of a tokenizer in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_groups(read_table(spark, base_dir, "documents"))
@@ -34,3 +42,22 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = quality.score_quality(docs, model)
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every document's tokens lie in sequences of at most 4096 tokens."""
+    packed = packing.pack_documents(
+        read_table(spark, base_dir, "documents"), read_tokenizer(tokenizer_file("word_bpe_49k.json")), end_id=1
+    )
+    return packed.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
+
+
+def document_token_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all documents' token ids to compressed files and read back where each lies."""
+    path = new_folder(spark, "token-files")
+    tokenizer = read_tokenizer(tokenizer_file("byte_bpe_50k.json"))
+    token_files.write_token_files(read_table(spark, base_dir, "documents"), path, tokenizer, end_id=0)
+    found = token_files.read_token_files(spark, path)
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
