@@ -7,12 +7,32 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import language, packing, quality, simhash, token_files
+from carelake.llm import (
+    inner_products,
+    language,
+    lines,
+    mixing,
+    packing,
+    quality,
+    simhash,
+    token_files,
+    urls,
+    vector_tree,
+)
 from carelake.llm.common import bucket_of, new_folder
 from carelake.llm.tokens import read_tokenizer
 from carelake.sources.tables import read_table
 
 QUALITY_THRESHOLD = 0.3
+URL_RULES = [
+    (urls.ALLOW, "com/"),
+    (urls.BLOCK, "example.com/en/"),
+    (urls.ALLOW, "www.example.com/en/"),
+    (urls.BLOCK, "net/es/"),
+    (urls.BLOCK, "net/fr/"),
+]
+SOURCE_WEIGHTS = (5, 2, 1)  # in the order of the sources' names, repeating
+MIX_SHARE = 1.5  # words of the mix for each word of the documents
 
 
 def tokenizer_file(name: str) -> str:
@@ -61,3 +81,34 @@ def document_token_files(spark: SparkSession, base_dir: str) -> DataFrame:
     token_files.write_token_files(read_table(spark, base_dir, "documents"), path, tokenizer, end_id=0)
     found = token_files.read_token_files(spark, path)
     return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest vectors by cosine of every fiftieth embedding."""
+    return vector_tree.nearest_vectors(read_table(spark, base_dir, "embeddings"), every=50, top=5)
+
+
+def largest_embedding_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty largest integer inner products of every twentieth embedding."""
+    return inner_products.largest_products(read_table(spark, base_dir, "embeddings"), every=20, top=20)
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that an earlier document has too, with its place."""
+    return lines.repeated_passages(read_table(spark, base_dir, "documents")).drop("text_hash")
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    return urls.judge_urls(read_table(spark, base_dir, "pages"), URL_RULES)
+
+
+def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document the mix of all sources takes."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text", "source")
+    mixed, sizes, targets = mixing.mix_times(docs, F.array("source"), SOURCE_WEIGHTS, MIX_SHARE)
+    sources = spark.createDataFrame([(s, sizes[s], targets[s]) for s in sizes], "source string, source_size long, target double")
+    found = mixed.select("doc_id", F.col("source").alias("of"), F.col("__size").alias("size"), "__times")
+    return found.join(sources, F.col("of").eqNullSafe(F.col("source"))).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("__times")).alias("taken")
+    )
