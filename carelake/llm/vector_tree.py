@@ -5,13 +5,14 @@ leaves.  A query walks the tree best bin first: a priority queue holds the branc
 not yet taken, nearest centre first, and gives the order in which the query would
 visit the leaves.  How many leaves are visited is calibrated: some queries are also
 answered by comparing all vectors, and the visits are widened until enough of their
-true neighbours are found.
+true neighbours are found.  The search itself widens too: what the first leaves give
+is what later ones must beat.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,8 +24,9 @@ from carelake.llm.common import stored
 from carelake.llm.vectors import answers, asked_vectors, best_rows, clean_vectors, distinct_vectors, matrix, merged, sample_vectors
 
 TREE_SAMPLE = 100_000  # bound of the vectors that the tree is fitted to
-LEAF_SAMPLE = 128  # of them, at most so many per leaf
-BRANCHES = 8
+LEAF_SAMPLE = 1024  # of them, at most so many per leaf
+BRANCHES = 4
+FIRST_LEAVES, WIDENING = 8, 8  # leaves of the first round, and how many times more each next one reaches
 CALIBRATION_QUERIES = 400
 WANTED_RECALL = 0.97
 CELL_VECTORS = CELL_QUERIES = 8192
@@ -113,11 +115,16 @@ def _k_means(part: np.ndarray, branches: int, dice: np.random.Generator, rounds:
     return _distances(part, centres).argmin(axis=1)
 
 
-def search_cell(asked: np.ndarray, held: np.ndarray, most: int) -> Iterator[tuple[int, int, float]]:
-    """``(query row, vector row, cosine)`` of the ``most`` nearest vectors of each query."""
+def search_cell(
+    asked: np.ndarray, held: np.ndarray, most: int, least: np.ndarray | None = None
+) -> Iterator[tuple[int, int, float]]:
+    """``(query row, vector row, cosine)`` of the ``most`` nearest vectors of each query, down to ``least``."""
     asked_unit, held_unit = unit(asked), unit(held)
     for start in range(0, len(asked), STEP):
-        i, j = best_rows(asked_unit[start : start + STEP] @ held_unit.T, most, slack=1e-12)
+        cosines = asked_unit[start : start + STEP] @ held_unit.T
+        if least is not None:
+            cosines[cosines < least[start : start + STEP, None] - 1e-12] = -np.inf
+        i, j = best_rows(cosines, most, slack=1e-12)
         cosine = (asked_unit[start + i] * held_unit[j]).sum(axis=1)  # summed alike for every pair
         yield from zip((start + i).tolist(), j.tolist(), cosine.tolist(), strict=True)
 
@@ -184,21 +191,36 @@ def nearest_vectors(
     def visited(batch: pd.Series) -> pd.Series:
         return pd.Series([v[v >= 0] for v in shared.value.visits(unit(matrix(batch)), visits)]) if len(batch) else pd.Series([], dtype=object)
 
-    walks = stored(asked.withColumn("leaf", F.explode(visited("vector"))), "leaf-visits")
+    walks = stored(asked.select("query", "vector", F.posexplode(visited("vector")).alias("at", "leaf")), "leaf-visits")
+
+    def search(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+        pairs = ()
+        if len(queries) and len(block):
+            least = queries["least"].to_numpy(np.float64, na_value=-np.inf)
+            pairs = search_cell(matrix(queries["vector"]), matrix(block["vector"]), most, least)
+        names, ids = queries["query"].to_numpy(), block["ids"].to_list()
+        return pd.DataFrame([(names[i], ids[j], s) for i, j, s in pairs], columns=["query", "ids", "score"])
+
+    best = spark.createDataFrame([], "query long, best array<struct<rank: int, vec_id: long, score: double>>")
+    start, stop = 0, FIRST_LEAVES
+    while start < visits:
+        least = best.select("query", F.when(F.size("best") == most, F.element_at("best", -1)["score"]).alias("least"))
+        now = walks.where((F.col("at") >= start) & (F.col("at") < stop)).join(least, "query", "left")
+        before = best.select("query", F.explode("best").alias("b")).select("query", F.array("b.vec_id").alias("ids"), "b.score")
+        best = stored(merged(_visit(now, index, search).unionByName(before), most), "nearest")
+        start, stop = stop, stop * WIDENING
+    return answers(vectors, asked, best, every, top)
+
+
+def _visit(walks: DataFrame, index: DataFrame, search: Callable) -> DataFrame:
+    """Compare each leaf's queries with its vectors, both dealt to cells of bounded size."""
     # One row per leaf: how many cells its vectors and its queries are dealt to.
     held = index.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / CELL_VECTORS).alias("parts"))
     asking = walks.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / CELL_QUERIES).alias("groups"))
     cells = F.broadcast(held.join(asking, "leaf"))
     up_to = lambda n: F.explode(F.sequence(F.lit(0), F.col(n).cast("int") - 1))
     dealt = lambda key, n: F.pmod(F.xxhash64(key), F.col(n)).cast("int")
-    left = walks.join(cells, "leaf").select("leaf", dealt("query", "groups").alias("g"), up_to("parts").alias("p"), "query", "vector")
+    left = walks.join(cells, "leaf").select("leaf", dealt("query", "groups").alias("g"), up_to("parts").alias("p"), "query", "vector", "least")
     right = index.join(cells, "leaf").select("leaf", up_to("groups").alias("g"), dealt("first_id", "parts").alias("p"), "ids", "vector")
-
-    def search(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        names, ids = queries["query"].to_numpy(), block["ids"].to_list()
-        pairs = search_cell(matrix(queries["vector"]), matrix(block["vector"]), most) if len(queries) and len(block) else ()
-        return pd.DataFrame([(names[i], ids[j], s) for i, j, s in pairs], columns=["query", "ids", "score"])
-
     keys = ("leaf", "g", "p")
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(search, FOUND)
-    return answers(vectors, asked, stored(merged(found, most), "nearest"), every, top)
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(search, FOUND)
