@@ -1,8 +1,8 @@
 """Exact largest inner products over vectors sorted by length.
 
 The longest vectors are searched first and give every query a score to beat.  The
-others follow in blocks of descending length.  A query visits only the blocks whose
-longest vector could still reach its score.  Inside a block, the vectors are
+others follow in blocks of descending length, more in each round.  A query visits
+only the blocks whose longest vector could still reach its score.  Inside a block, the vectors are
 rotated to their principal axes, so that the first few components carry most of a
 product; what the others can add at most follows from the Cauchy-Schwarz
 inequality, and only pairs that can still reach the score are multiplied in full.
@@ -18,12 +18,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.common import stored
-from carelake.llm.vectors import answers, asked_vectors, best_rows, clean_vectors, distinct_vectors, matrix, merged, sample_vectors
+from carelake.llm.vectors import (
+    answers,
+    asked_vectors,
+    best_rows,
+    clean_vectors,
+    distinct_vectors,
+    improved,
+    matrix,
+    nothing_found,
+    sample_vectors,
+    with_least,
+)
 
 BLOCK_VECTORS = 8192
 BLOCK_QUERIES = 4096
 MOST_BLOCKS = 1 << 16  # so many block lengths are listed on the driver; blocks grow beyond
 STEP = 1024  # vectors compared at once
+WIDENING = 8  # each round of blocks reaches so many times further than the one before
 ROTATION_SAMPLE = 10_000
 FOUND = "query long, ids array<long>, score double"
 
@@ -111,19 +123,16 @@ def largest_products(rows: DataFrame, every: int, top: int, scale: float = 64.0)
         grouped = asking.select("block", F.col("part").cast("int").alias("part"), "query", "vector", "least").groupBy("block", "part")
         return grouped.cogroup(parted.groupBy("block", "part")).applyInPandas(search, FOUND)
 
-    first = longest[0][0] if longest else 0
-    start = stored(
-        visit(queries.select("*", F.lit(first).alias("block"), F.lit(None).cast("double").alias("least")), ranged.where(F.col("block") == first)),
-        "first-products",
-    )
-    beat = merged(start, most).select("query", F.when(F.size("best") == most, F.element_at("best", -1)["score"]).alias("least"))
-    if len(longest) > 1:
-        size = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
-        numbers, lengths = F.lit(np.array([b for b, _ in longest[1:]])), F.lit(np.array([n for _, n in longest[1:]]))
-        waiting = queries.join(beat, "query", "left").withColumn("size", size)
-        reachable = lambda at: F.col("least").isNull() | (F.col("size") * F.element_at(lengths, at) * (1 + 1e-9) + 1e-9 >= F.col("least"))
-        at = F.explode(F.filter(F.sequence(F.lit(1), F.lit(len(longest) - 1)), reachable))
-        visits = waiting.withColumn("at", at).withColumn("block", F.element_at(numbers, F.col("at")).cast("int"))
-        start = start.unionByName(visit(visits, ranged.where(F.col("block") != first)))
-    best = stored(merged(start, most), "best-products")
+    size = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
+    queries = queries.withColumn("size", size)
+    best, start, stop = nothing_found(rows.sparkSession), 0, 1
+    while start < len(longest):
+        numbers, lengths = (F.lit(np.array(c)) for c in zip(*longest[start:stop], strict=True))
+        most_possible = F.col("size") * F.element_at(lengths, F.col("at"))
+        each = with_least(queries, best, most).withColumn("at", F.explode(F.sequence(F.lit(1), F.size(numbers))))
+        reachable = each.where(F.col("least").isNull() | (most_possible * (1 + 1e-9) + 1e-9 >= F.col("least")))
+        now = ranged.where((F.col("block") >= longest[start][0]) & (F.col("block") <= longest[min(stop, len(longest)) - 1][0]))
+        found = visit(reachable.withColumn("block", F.element_at(numbers, F.col("at")).cast("int")), now)
+        best = stored(improved(best, found, most), "best-products")
+        start, stop = stop, stop * WIDENING
     return answers(vectors, asked, best, every, top).withColumn("score", F.col("score").cast("long"))

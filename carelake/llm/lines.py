@@ -74,6 +74,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     texts = _keyed(docs.where("text is not null").select("doc_id", "text")).select("__rank", "__hash", "text")
     units = stored(texts.mapInPandas(lines, LINE), "lines")
     firsts = units.groupBy("digest").agg(F.min("rank").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    firsts = stored(firsts, "repeated-lines")  # so that the join is dealt anew and a very common line can be split
     repeated = units.join(firsts, "digest").where("again or first < rank")
 
     document = Window.partitionBy("rank", "text_hash").orderBy("place")

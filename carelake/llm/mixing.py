@@ -153,7 +153,8 @@ def mix_times(
         (r.p, -(-r.n // CELL_DOCS), taken[p] // max(r.words, 1), taken[p] % max(r.words, 1)) for p, r in patterns.items()
     ]
     spark = docs.sparkSession
-    plan = spark.createDataFrame(plans, "p string, cells long, rounds int, rest long")
+    # One row for each combination of sources, which the flow has handled in memory.
+    plan = F.broadcast(spark.createDataFrame(plans, "p string, cells long, rounds int, rest long"))
     cell = F.pmod(F.shiftright("order", 8), F.col("cells"))
     celled = small.join(plan, "p").select("p", "size", "order", "rest", cell.alias("cell"))
     upto = Window.partitionBy("p").orderBy("cell")
@@ -165,15 +166,14 @@ def mix_times(
         .select("p", F.col("cell").alias("edge"), (F.col("rest") - F.col("before")).alias("left"))
     )
     edges = {r.p: (r.edge, r.left) for r in edge.collect()}
-    plan = spark.createDataFrame(
-        [(*row, *edges.get(row[0], (0, 0))) for row in plans], "p string, cells long, rounds int, rest long, edge long, left long"
-    )
-    inside = celled.drop("rest").join(plan.select("p", "edge", "left"), "p").where("cell = edge and size > 0")
+    edged = [(*row, *edges.get(row[0], (0, 0))) for row in plans]
+    plan = spark.createDataFrame(edged, "p string, cells long, rounds int, rest long, edge long, left long")
+    inside = celled.drop("rest").join(F.broadcast(plan.select("p", "edge", "left")), "p").where("cell = edge and size > 0")
     chosen = inside.groupBy("p", "order", "left").agg(F.sum("size").alias("size")).groupBy("p").applyInPandas(_fitting, "p string, o long")
     chosen = stored(chosen, "mix-chosen")
 
     plan = plan.toDF(*(f"__{c}" for c in ("q", "cells", "rounds", "rest", "edge", "left")))
-    placed = marked.join(plan, F.col("__p") == F.col("__q"))
+    placed = marked.join(F.broadcast(plan), F.col("__p") == F.col("__q"))
     placed = placed.join(chosen.toDF("__cp", "__co"), (F.col("__p") == F.col("__cp")) & (F.col("__order") == F.col("__co")), "left")
     once_more = (F.pmod(F.shiftright("__order", 8), F.col("__cells")) < F.col("__edge")) | F.col("__co").isNotNull()
     times = F.when(F.col("__size") > 0, F.col("__rounds") + once_more.cast("int")).otherwise(0)

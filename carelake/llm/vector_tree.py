@@ -21,7 +21,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.common import stored
-from carelake.llm.vectors import answers, asked_vectors, best_rows, clean_vectors, distinct_vectors, matrix, merged, sample_vectors
+from carelake.llm.vectors import (
+    answers,
+    asked_vectors,
+    best_rows,
+    clean_vectors,
+    distinct_vectors,
+    improved,
+    matrix,
+    merged,
+    nothing_found,
+    sample_vectors,
+    with_least,
+)
 
 TREE_SAMPLE = 100_000  # bound of the vectors that the tree is fitted to
 LEAF_SAMPLE = 1024  # of them, at most so many per leaf
@@ -201,13 +213,10 @@ def nearest_vectors(
         names, ids = queries["query"].to_numpy(), block["ids"].to_list()
         return pd.DataFrame([(names[i], ids[j], s) for i, j, s in pairs], columns=["query", "ids", "score"])
 
-    best = spark.createDataFrame([], "query long, best array<struct<rank: int, vec_id: long, score: double>>")
-    start, stop = 0, FIRST_LEAVES
+    best, start, stop = nothing_found(spark), 0, FIRST_LEAVES
     while start < visits:
-        least = best.select("query", F.when(F.size("best") == most, F.element_at("best", -1)["score"]).alias("least"))
-        now = walks.where((F.col("at") >= start) & (F.col("at") < stop)).join(least, "query", "left")
-        before = best.select("query", F.explode("best").alias("b")).select("query", F.array("b.vec_id").alias("ids"), "b.score")
-        best = stored(merged(_visit(now, index, search).unionByName(before), most), "nearest")
+        now = with_least(walks.where((F.col("at") >= start) & (F.col("at") < stop)), best, most)
+        best = stored(improved(best, _visit(now, index, search), most), "nearest")
         start, stop = stop, stop * WIDENING
     return answers(vectors, asked, best, every, top)
 

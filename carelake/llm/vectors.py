@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.llm.common import stored
@@ -75,6 +75,23 @@ def merged(found: DataFrame, most: int) -> DataFrame:
     return kept.groupBy("query").agg(F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("best"))
 
 
+def nothing_found(spark: SparkSession) -> DataFrame:
+    """The result of ``merged`` before the first round of a search."""
+    return spark.createDataFrame([], "query long, best array<struct<rank: int, vec_id: long, score: double>>")
+
+
+def with_least(queries: DataFrame, best: DataFrame, most: int) -> DataFrame:
+    """``queries`` with the score ``least`` that a new row must reach; null while there are too few."""
+    least = F.when(F.size("best") == most, F.element_at("best", -1)["score"])
+    return queries.join(best.select("query", least.alias("least")), "query", "left")
+
+
+def improved(best: DataFrame, found: DataFrame, most: int) -> DataFrame:
+    """The ``most`` best of earlier rounds and of ``found(query, ids, score)``."""
+    before = best.select("query", F.explode("best").alias("b")).select("query", F.array("b.vec_id").alias("ids"), "b.score")
+    return merged(found.unionByName(before), most)
+
+
 def answers(rows: DataFrame, asked: DataFrame, best: DataFrame, every: int, top: int) -> DataFrame:
     """``query_id, rank, vec_id, score`` of every asking row, itself left out."""
     asking = rows.where(F.col("vec_id") % every == 0).join(asked, "vector").select(F.col("vec_id").alias("query_id"), "query")
