@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 CODING_TYPE = "array<struct<system:string,code:string,display:string>>"
 
-# A full calendar date at the start of the text; anything shorter is not a date.
-FULL_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+# A full calendar date, then a time and an offset if given; names of time zones are not ISO-8601.
+ISO_TIMESTAMP = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$"
+)
 BARE_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -23,7 +26,7 @@ def iso_timestamp(text: Column) -> Column:
     A full ``yyyy-MM-dd`` date is required first because Spark's string cast
     also accepts ``2020`` or ``2020-03``.  Time and offset are optional.
     """
-    return F.when(text.rlike(FULL_DATE_PREFIX), F.try_to_timestamp(text))
+    return F.when(text.rlike(ISO_TIMESTAMP), F.try_to_timestamp(text))
 
 
 def iso_text(ts: Column) -> Column:
@@ -63,9 +66,3 @@ def money_total(value: Column) -> Column:
     order in which partial sums are merged.
     """
     return F.round(F.sum(exact_money(value)), 2).cast("double")
-
-
-def blank_to_null(text: Column) -> Column:
-    """'' -> NULL, everything else unchanged."""
-    return F.when(text != F.lit(""), text)
-

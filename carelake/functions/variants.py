@@ -1,6 +1,6 @@
 """Column helpers over parsed JSON (Spark VARIANT values).
 
-A staged resource is parsed once with ``try_parse_json``; every field is then
+A staged resource is parsed once with ``json_document``; every field is then
 read with ``try_variant_get``, which never fails on a shape it does not expect
 (a list where an object was expected, text where a number was expected) but
 returns NULL.  All helpers stay in the JVM.
@@ -20,6 +20,23 @@ NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
+def json_document(text: Column) -> Column:
+    """``text`` as a variant if it is exactly one JSON document, else NULL.
+
+    Spark's parser stops where the first document ends, whatever follows.  The text
+    is therefore parsed as the first element of a list whose second is the text's own
+    hash: anything after the document would come between the two.
+    """
+    mark = F.md5(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    return F.when(F.try_variant_get(both, "$[1]", "string") == mark, F.try_variant_get(both, "$[0]", "variant"))
+
+
+def is_object(v: Column) -> Column:
+    """True for a JSON object, false for anything else and NULL."""
+    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+
+
 def get(v: Column, path: str, type_: str = "string") -> Column:
     """The value at ``path`` as ``type_``; NULL when absent or not convertible."""
     return F.try_variant_get(v, path, type_)

@@ -1,19 +1,18 @@
 """A class-balanced random forest that predicts chronic kidney disease from notes.
 
-Features per note are its TF-IDF term weights (the same weights as
-``notes.note_model_features``) plus the extracted eGFR and creatinine values.
-The whole feature path is an MLlib pipeline, so fitting and scoring are
-distributed and the fitted pipeline is saved and reloaded as one object:
-
-* ``CountVectorizerModel`` built from a fixed vocabulary gives term counts;
-* ``ElementwiseProduct`` multiplies each count by the term's IDF;
+Features per note are its TF-IDF term weights (as in ``notes.note_model_features``,
+every term counting) plus the extracted eGFR and creatinine values.  The whole
+feature path is an MLlib pipeline, so fitting and scoring are distributed and the
+fitted pipeline is saved and reloaded as one object:
+
+* ``HashingTF`` counts terms in ``term_slots`` slots, so no vocabulary is gathered;
+  two terms may share a slot, and more slots make that rarer;
+* ``IDF``, fitted on all notes, weighs the counts;
 * ``Imputer`` fills missing lab values with the training mean;
-* ``VectorAssembler`` + ``StandardScaler`` standardise by training statistics;
+* ``StandardScaler`` standardises by training statistics; terms are only scaled, which
+  keeps them sparse, as trees do not mind where a feature's zero lies;
 * ``RandomForestClassifier`` is fitted with per-example weights
   n / (2 x class count), so both classes weigh the same.
-
-The vocabulary is the ``vocabulary_size`` terms held by the most notes; it is
-the only thing collected to the driver and its size is the parameter's bound.
 """
 
 from __future__ import annotations
@@ -22,9 +21,8 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Imputer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,9 +33,10 @@ HELD_OUT_MODULUS = 5
 
 @dataclass(frozen=True)
 class ForestSettings:
-    vocabulary_size: int = 2000
+    term_slots: int = 1 << 12
     num_trees: int = 100
-    max_depth: int = 10
+    max_depth: int = 3
+    features_per_split: str = "onethird"
     seed: int = 42
 
 
@@ -52,15 +51,6 @@ def model_inputs(notes: DataFrame, stop_words: list[str]) -> DataFrame:
     )
 
 
-def vocabulary(notes: DataFrame, size: int) -> list[tuple[str, float]]:
-    """The ``size`` terms in the most notes, with their IDF over all distinct notes."""
-    n = note_ops.distinct_notes(notes).count()
-    counts = note_ops.term_document_counts(note_ops.note_terms(notes))
-    top = counts.orderBy(F.col("df").desc(), F.col("term")).limit(size)
-    rows = top.select("term", note_ops.idf(F.col("df"), n).alias("idf")).collect()
-    return [(r["term"], r["idf"]) for r in rows]
-
-
 def labelled(inputs: DataFrame, labels: DataFrame) -> DataFrame:
     """Inputs joined to their labels, with a held-out flag (note_id % 5 == 0)."""
     lab = labels.select("note_id", F.col("ckd").cast("double").alias("label"))
@@ -79,24 +69,25 @@ def with_class_weights(train: DataFrame) -> DataFrame:
     return train.withColumn("weight", weight)
 
 
-def ckd_pipeline(terms: list[tuple[str, float]], settings: ForestSettings) -> Pipeline:
-    vocab = [t for t, _ in terms] or ["_"]
-    idf = [w for _, w in terms] or [0.0]
+def ckd_pipeline(inputs: DataFrame, settings: ForestSettings) -> Pipeline:
+    """The pipeline to fit on labelled notes; ``inputs`` are all notes, for the terms' weights."""
+    counts = HashingTF(numFeatures=settings.term_slots, inputCol="tokens", outputCol="tf")
     return Pipeline(
         stages=[
-            CountVectorizerModel.from_vocabulary(vocab, inputCol="tokens", outputCol="tf"),
-            ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="tf", outputCol="tfidf"),
-            Imputer(
-                inputCols=["egfr", "creatinine"], outputCols=["egfr_filled", "creatinine_filled"], strategy="mean"
-            ),
-            VectorAssembler(inputCols=["tfidf", "egfr_filled", "creatinine_filled"], outputCol="raw_features"),
-            StandardScaler(withMean=True, withStd=True, inputCol="raw_features", outputCol="features"),
+            counts,
+            IDF(inputCol="tf", outputCol="tfidf").fit(counts.transform(inputs)),
+            StandardScaler(inputCol="tfidf", outputCol="terms"),
+            Imputer(inputCols=["egfr", "creatinine"], outputCols=["egfr_filled", "creatinine_filled"], strategy="mean"),
+            VectorAssembler(inputCols=["egfr_filled", "creatinine_filled"], outputCol="raw_labs"),
+            StandardScaler(withMean=True, inputCol="raw_labs", outputCol="labs"),
+            VectorAssembler(inputCols=["terms", "labs"], outputCol="features"),
             RandomForestClassifier(
                 labelCol="label",
                 featuresCol="features",
                 weightCol="weight",
                 numTrees=settings.num_trees,
                 maxDepth=settings.max_depth,
+                featureSubsetStrategy=settings.features_per_split,
                 seed=settings.seed,
             ),
         ]

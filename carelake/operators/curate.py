@@ -25,6 +25,7 @@ from carelake.functions.variants import (
     first_or_self,
     get,
     is_bad_number,
+    json_document,
     node,
     present,
 )
@@ -47,7 +48,7 @@ def staged_of_type(staged: DataFrame, resource_type: str, order_by: str = "stagi
     )
     return picked.select(
         "resource_id",
-        F.try_parse_json(F.col("_w.resource")).alias("v"),
+        json_document(F.col("_w.resource")).alias("v"),
         F.col("_w.load_timestamp").alias("load_timestamp"),
     ).where(F.col("v").isNotNull())
 
@@ -94,7 +95,6 @@ def _items(parsed: DataFrame, id_name: str, *keep: str) -> DataFrame:
     """One row per element of ``item``: ``<id_name>, item_position, it`` plus the parent columns."""
     return parsed.select(
         get(F.col("v"), "$.id").alias(id_name),
-        "v",
         "load_timestamp",
         *keep,
         F.posexplode(array_of(F.col("v"), "$.item")).alias("item_position", "it"),
@@ -256,7 +256,8 @@ def accepted_items(with_reason: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     it = F.col("it")
     category = first_or_self(it, "$.category")
     product = first_or_self(it, "$.productOrService")
-    location = F.coalesce(first_or_self(it, "$.location"), first_or_self(it, "$.locationCodeableConcept"))
+    place = first_or_self(it, "$.location")
+    location = F.when(present(place), place).otherwise(first_or_self(it, "$.locationCodeableConcept"))
     quantity = node(it, "$.quantity")
     has_quantity = present(quantity)
     net = node(it, "$.net")
@@ -319,11 +320,14 @@ def accepted_items(with_reason: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
 
 def _contained_coverages(staged: DataFrame) -> DataFrame:
     parsed = staged_of_type(staged, "ExplanationOfBenefit")
-    exploded = parsed.select(
+    slim = parsed.select(
         get(F.col("v"), "$.id").alias("eob_id"),
-        "v",
+        _insurance_refs(F.col("v")).alias("insurance"),
         "load_timestamp",
-        F.posexplode(array_of(F.col("v"), "$.contained")).alias("contained_position", "c"),
+        array_of(F.col("v"), "$.contained").alias("contained"),
+    )
+    exploded = slim.select(
+        "eob_id", "insurance", "load_timestamp", F.posexplode("contained").alias("contained_position", "c")
     )
     return exploded.where(get(F.col("c"), "$.resourceType") == F.lit("Coverage"))
 
@@ -333,7 +337,7 @@ def _insurance_refs(eob: Column) -> Column:
     return F.transform(
         array_of(eob, "$.insurance"),
         lambda i: F.struct(
-            F.regexp_replace(get(i, "$.coverage.reference"), r"^#", "").alias("ref"),
+            F.regexp_replace(get(i, "$.coverage.reference"), r"^#+", "").alias("ref"),
             get(i, "$.focal", "boolean").alias("focal"),
         ),
     )
@@ -351,7 +355,6 @@ def curate_eob_coverage(staged: DataFrame) -> DataFrame:
     own_id = get(c, "$.id")
     type_ = first_or_self(c, "$.type")
     type_display = first_coding(type_, "display")
-    insurance = _insurance_refs(F.col("v"))
     return _contained_coverages(staged).select(
         "eob_id",
         F.col("contained_position").cast("int").alias("contained_position"),
@@ -375,7 +378,7 @@ def curate_eob_coverage(staged: DataFrame) -> DataFrame:
         get(c, "$.subscriber.reference").alias("subscriber_id"),
         iso_timestamp(get(c, "$.period.start")).alias("period_start"),
         iso_timestamp(get(c, "$.period.end")).alias("period_end"),
-        _focal_flag(insurance, own_id).alias("focal"),
+        _focal_flag(F.col("insurance"), own_id).alias("focal"),
         "load_timestamp",
     )
 

@@ -1,10 +1,9 @@
 """FHIR bundle ingest: file checks, entry explode, first-write-wins staging and audits.
 
 A bundle file is one row ``(file_name, arrived_at, body)``.  The body is parsed
-once, in the JVM, with a declared schema that keeps each ``entry`` element as
-JSON text; each entry is then parsed for its ``resource`` and the resource's
-``resourceType`` and ``id``.  The two identifying fields are read as variants
-so their JSON type can be checked (an id must be a string, not a number).
+once, in the JVM, into a variant, and must be exactly one JSON document.  Entries,
+their ``resource`` and its ``resourceType`` and ``id`` are read from that variant, so
+their JSON types can be checked: a resource must be an object, an id a string.
 
 Everything downstream is plain DataFrame work: a file report, an entry table
 with a rejection reason per entry, and a staging step that keeps the earliest
@@ -16,10 +15,12 @@ files still costs one small record per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+from carelake.functions.variants import is_object, json_document, node
+
 # The resource types the staging table accepts, compared exactly.
 SUPPORTED_TYPES = (
     "Practitioner",
@@ -55,15 +56,6 @@ BUNDLE_FILE_SCHEMA = StructType(
     ]
 )
 
-# Strict JSON: no single quotes and no NaN/Infinity tokens.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-_BUNDLE = "struct<entry: array<string>, _corrupt_record: string>"
-_ANY_OBJECT = "struct<_corrupt_record: string>"
-_ENTRY = "struct<resource: string>"
-_RESOURCE_KEYS = "struct<resourceType: variant, id: variant, _corrupt_record: string>"
-_JSON_SPACE = " \t\r\n"
-
 STAGING_COLUMNS = ("resource_type", "resource_id", "resource", "source_file", "load_timestamp")
 
 
@@ -72,17 +64,6 @@ def _json_string(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
 
 
-def _ends_like_object(body: Column) -> Column:
-    """True when the text ends with '}' after trailing JSON white space.
-
-    Only the last 256 characters are looked at unless they are all white space,
-    so long bodies are not copied.
-    """
-    tail = F.rtrim(F.substring(body, -256, 256), F.lit(_JSON_SPACE))
-    full = F.rtrim(body, F.lit(_JSON_SPACE))
-    return F.when(F.length(tail) > 0, tail.endswith("}")).otherwise(full.endswith("}"))
-
-
 def json_files(files: DataFrame) -> DataFrame:
     """Rows of ``files`` whose name ends in '.json' (case-sensitive)."""
     return files.where(F.col("file_name").endswith(".json"))
@@ -93,29 +74,22 @@ def parse_bundles(files: DataFrame) -> DataFrame:
 
     Returns ``file_name, arrived_at, reason, entry`` where ``reason`` is NULL for a
     good file, else 'empty', 'malformed' or 'no_entry', and ``entry`` is the
-    list of entry texts of a good file.
+    list of a good file's entries as variants.
     """
     body = F.col("body")
-    parsed = F.from_json(body, _BUNDLE, STRICT_JSON)
-    df = json_files(files).select("file_name", "arrived_at", "body", parsed.alias("_p"))
-    corrupt = F.col("_p._corrupt_record")
-    # The second parse and the variant parse only run for the rare corrupt rows.
-    is_object = F.when(corrupt.isNull(), F.lit(True)).otherwise(
-        F.from_json(body, _ANY_OBJECT, STRICT_JSON)["_corrupt_record"].isNull()
-    )
-    is_json = F.when(is_object, F.lit(True)).otherwise(F.try_parse_json(body).isNotNull())
-    blank = body.isNull() | ~body.rlike(r"^\s*\S")
-    reason = (
-        F.when(blank, F.lit("empty"))
-        .when(~is_json | (is_object & ~_ends_like_object(body)), F.lit("malformed"))
-        .when(~is_object | F.col("_p.entry").isNull(), F.lit("no_entry"))
-    )
-    return df.select(
+    parsed = json_files(files).select(
         "file_name",
         "arrived_at",
-        reason.alias("reason"),
-        F.col("_p.entry").alias("entry"),
+        (body.isNull() | ~body.rlike(r"^\s*\S")).alias("_blank"),
+        json_document(body).alias("_v"),
+    )
+    entries = parsed.withColumn("entry", F.try_variant_get("_v", "$.entry", "array<variant>"))
+    reason = (
+        F.when(F.col("_blank"), F.lit("empty"))
+        .when(F.col("_v").isNull(), F.lit("malformed"))
+        .when(F.col("entry").isNull(), F.lit("no_entry"))
     )
+    return entries.select("file_name", "arrived_at", reason.alias("reason"), "entry")
 
 
 def ingest_log(parsed: DataFrame) -> DataFrame:
@@ -134,14 +108,18 @@ def ingest_log(parsed: DataFrame) -> DataFrame:
         F.col("reason").alias("file_reason"),
         F.posexplode_outer("entry").alias("entry_position", "_e"),
     ).where(F.col("file_reason").isNotNull() | F.col("entry_position").isNotNull())
-    resource = F.from_json(F.col("_e"), _ENTRY, STRICT_JSON)["resource"]
-    keys = F.from_json(F.col("resource"), _RESOURCE_KEYS, STRICT_JSON)
+    resource = node(F.col("_e"), "$.resource")
     typed = exploded.select(
-        "file_name", "arrived_at", "file_reason", "entry_position", resource.alias("resource")
-    ).select("*", keys.alias("_k"))
-    has_resource = F.col("resource").isNotNull() & F.col("_k._corrupt_record").isNull()
-    rtype = F.when(has_resource, _json_string(F.col("_k.resourceType")))
-    rid = F.when(has_resource, _json_string(F.col("_k.id")))
+        "file_name",
+        "arrived_at",
+        "file_reason",
+        "entry_position",
+        resource.alias("resource"),
+        node(F.col("_e"), "$.resource.resourceType").alias("_type"),
+        node(F.col("_e"), "$.resource.id").alias("_id"),
+    )
+    has_resource = F.when(F.col("_type").isNotNull(), F.lit(True)).otherwise(is_object(F.col("resource")))
+    rtype, rid = _json_string(F.col("_type")), _json_string(F.col("_id"))
     reason = (
         F.when(~has_resource, F.lit("no_resource"))
         .when(F.coalesce(rtype, F.lit("")) == "", F.lit("no_type"))
@@ -157,7 +135,7 @@ def ingest_log(parsed: DataFrame) -> DataFrame:
         F.when(entry, rtype).alias("resource_type"),
         F.when(entry & (reason.isNull() | (reason == "unsupported_type")), rid).alias("resource_id"),
         F.when(entry, reason).alias("reason"),
-        F.when(entry & has_resource, F.col("resource")).alias("resource"),
+        F.when(entry & has_resource, F.to_json("resource")).alias("resource"),
     )
 
 
@@ -233,6 +211,23 @@ def load_totals(entries: DataFrame, types: DataFrame) -> DataFrame:
     )
 
 
+def load_counts_by_file(entries: DataFrame) -> DataFrame:
+    """Offered and staged resources per good file and supported type that the file holds.
+
+    ``offered`` counts the file's valid entries, ``written`` those that are the first
+    write of their key.  Texts of resources are not read.
+    """
+    supported = entries.where(F.col("reason").isNull())
+    offered = supported.groupBy("file_name", "resource_type").agg(F.count(F.lit(1)).alias("offered"))
+    winners = supported.groupBy("resource_type", "resource_id").agg(
+        F.min(F.struct("arrived_at", "file_name", "entry_position"))["file_name"].alias("file_name")
+    )
+    written = winners.groupBy("file_name", "resource_type").agg(F.count(F.lit(1)).alias("written"))
+    return offered.join(written, ["file_name", "resource_type"], "left").select(
+        "file_name", "resource_type", "offered", F.coalesce("written", F.lit(0)).cast("bigint").alias("written")
+    )
+
+
 def organization_staging(entries: DataFrame) -> DataFrame:
     """First writes of Organization entries of hospital files: ``resource_id, resource, source_file``."""
     orgs = entries.where(
@@ -302,3 +297,31 @@ def dedupe_staged(staged: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct(F.sha2(F.col("resource"), 256)).alias("versions"),
     )
+
+
+def resource_history(staged: DataFrame) -> DataFrame:
+    """Every version of each staged resource with the period in which it was the latest.
+
+    Copies are ordered by load time, then ``staging_id``; a copy whose text equals
+    the one just before it is no new version.  Texts that are not valid JSON are
+    skipped.  Versions are told apart by digest, and the texts join them at the end.
+    """
+    valid = staged.where(json_document(F.col("resource")).isNotNull())
+    copies = valid.select(
+        "resource_type", "resource_id", "staging_id", "load_timestamp", F.sha2("resource", 256).alias("digest")
+    )
+    in_order = Window.partitionBy("resource_type", "resource_id").orderBy("load_timestamp", "staging_id")
+    before = copies.withColumn("before", F.lag("digest").over(in_order))
+    versions = before.where(F.col("before").isNull() | (F.col("before") != F.col("digest")))
+    dated = versions.select(
+        "resource_type",
+        "resource_id",
+        F.row_number().over(in_order).alias("version"),
+        "staging_id",
+        F.col("load_timestamp").alias("valid_from"),
+        F.lead("load_timestamp").over(in_order).alias("valid_to"),
+        F.lead("staging_id").over(in_order).isNull().alias("is_current"),
+    )
+    return dated.join(staged.select("staging_id", "resource"), "staging_id").select(
+        "resource_type", "resource_id", "version", "staging_id", "resource", "valid_from", "valid_to", "is_current"
+    )

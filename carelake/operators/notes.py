@@ -16,8 +16,6 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.operators.joins import broadcast_if_small
-
 # Kidney-disease terms; a note mentions CKD when its cleaned text contains one.
 CKD_TERMS = (
     "chronic kidney disease",
@@ -150,16 +148,27 @@ def idf(df: Column, n: int) -> Column:
     return F.log((F.lit(n) + 1.0) / (df + 1.0))
 
 
-def note_model_features(notes: DataFrame, vocabulary_broadcast_rows: int = 1_000_000) -> DataFrame:
-    """TF-IDF weight of every (note, term) pair.
+def term_weights(terms: DataFrame, notes: int) -> DataFrame:
+    """TF-IDF weight of every row of ``terms(note_id, term, tf)`` from ``notes`` notes in all."""
+    return terms.join(term_document_counts(terms), "term").select(
+        "note_id", "term", "tf", (F.col("tf") * idf(F.col("df"), notes)).alias("weight")
+    )
+
+
+def note_model_features(notes: DataFrame) -> DataFrame:
+    """TF-IDF weight of every (note, term) pair."""
+    return term_weights(note_terms(notes), notes.select("note_id").distinct().count())
+
+
+def latest_stages(features: DataFrame, dates: DataFrame) -> DataFrame:
+    """Each patient's latest known CKD stage, by the time of the note, then by its id.
 
-    The per-term document counts are broadcast when the vocabulary has been
-    checked to be small; otherwise the join shuffles on the term and adaptive
-    execution splits the partitions of very common terms.
+    Notes without a time count as older than all others; notes without a stage hide
+    no earlier stage.
     """
-    n = distinct_notes(notes).count()
-    terms = note_terms(notes)
-    counts = broadcast_if_small(term_document_counts(terms), vocabulary_broadcast_rows)
-    return terms.join(counts, "term").select(
-        "note_id", "term", "tf", (F.col("tf") * idf(F.col("df"), n)).alias("weight")
+    staged = features.where("patient_uuid is not null and ckd_stage is not null")
+    dated = staged.join(dates.select("note_id", "written_at"), "note_id", "left")
+    latest = dated.groupBy("patient_uuid").agg(
+        F.max(F.struct("written_at", "note_id", "ckd_stage", "egfr")).alias("n")
     )
+    return latest.select("patient_uuid", "n.ckd_stage", "n.egfr", "n.note_id", "n.written_at")

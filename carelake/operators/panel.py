@@ -16,8 +16,8 @@ partial, so a heavily repeated key is reduced before it shuffles), not with a
 window.  Once a panel has one row per country and year a country holds at
 most one row per year, and the year range does not grow with the data, so
 windows partitioned by country stay small however many countries there are.
-Per-country status flags are one row per country and are joined back with a
-size-checked broadcast.
+Per-country status flags are one row per country; Spark broadcasts them while they
+are small and splits the partition of a country with very many rows otherwise.
 """
 
 from __future__ import annotations
@@ -25,8 +25,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelake.operators.joins import broadcast_if_small
-
 PANEL_COLUMNS = [
     "row_id", "country", "year", "status", "life_expectancy", "adult_mortality",
     "infant_deaths", "under_five_deaths", "percentage_expenditure", "bmi", "gdp",
@@ -73,11 +71,10 @@ def drop_duplicate_rows(panel: DataFrame) -> DataFrame:
 
 
 def _status_flags(panel: DataFrame) -> DataFrame:
-    flags = panel.groupBy(F.col("country").alias("_country")).agg(
+    return panel.groupBy(F.col("country").alias("_country")).agg(
         F.max((F.col("status") == DEVELOPING).cast("int")).alias("_any_developing"),
         F.max((F.col("status") == DEVELOPED).cast("int")).alias("_any_developed"),
     )
-    return broadcast_if_small(flags)
 
 
 def _with_flags(panel: DataFrame, donors: DataFrame) -> DataFrame:
@@ -207,6 +204,16 @@ def developing_countries(panel: DataFrame) -> DataFrame:
     return panel.where(F.col("status") == DEVELOPING).select("country").distinct()
 
 
+def distinct_statuses(panel: DataFrame) -> DataFrame:
+    """The statuses that occur, without blank ones, compared exactly."""
+    return panel.where(~is_blank(F.col("status"))).select("status").distinct()
+
+
+def distinct_years(panel: DataFrame) -> DataFrame:
+    """The years that have at least one row."""
+    return panel.select("year").distinct()
+
+
 def clean_panel(panel: DataFrame) -> DataFrame:
     """Deduplicate, fill statuses, interpolate single-year gaps (in that order)."""
     return interpolate_rows(fill_status_rows(drop_duplicate_rows(panel)))
@@ -250,7 +257,10 @@ def _trend(start: Column, end: Column) -> Column:
 
 
 def endpoint_trend(clean: DataFrame) -> DataFrame:
-    """Life expectancy in each country's first and last year, the change and a label."""
+    """Life expectancy in each country's first and last year, the change and a label.
+
+    The largest change comes first, ties by country; countries without one come last.
+    """
     g = clean.groupBy("country").agg(
         F.min(F.struct("year", LIFE)).alias("_first"),
         F.max(F.struct("year", LIFE)).alias("_last"),
@@ -264,7 +274,7 @@ def endpoint_trend(clean: DataFrame) -> DataFrame:
         end.alias("end_value"),
         F.round(end - start, 1).cast("decimal(4,1)").alias("change"),
         _trend(start, end).alias("trend"),
-    )
+    ).orderBy(F.col("change").desc_nulls_last(), "country")
 
 
 def endpoint_trend_valid(clean: DataFrame) -> DataFrame:
@@ -299,11 +309,13 @@ def _life_versus(clean: DataFrame, other: str, name: str) -> DataFrame:
 
 
 def life_vs_gdp(clean: DataFrame) -> DataFrame:
-    return _life_versus(clean, "gdp", "average_gdp")
+    """Average life expectancy and GDP per country, highest GDP first, ties by country."""
+    return _life_versus(clean, "gdp", "average_gdp").orderBy(F.desc("average_gdp"), "country")
 
 
 def life_vs_bmi(clean: DataFrame) -> DataFrame:
-    return _life_versus(clean, "bmi", "average_bmi")
+    """Average life expectancy and BMI per country, lowest BMI first, ties by country."""
+    return _life_versus(clean, "bmi", "average_bmi").orderBy("average_bmi", "country")
 
 
 def gdp_split(clean: DataFrame, threshold: float = 1500.0) -> DataFrame:

@@ -23,6 +23,12 @@ def totals_by(fact: DataFrame, *keys: str) -> DataFrame:
     return fact.groupBy(*keys).agg(money_total(F.col("claim_total_value")).alias("total_claims"))
 
 
+def largest_first(report: DataFrame, value: str) -> DataFrame:
+    """``report`` by descending ``value`` (NULL last), ties by its other columns."""
+    names = [F.col(c).asc_nulls_last() for c in report.columns if c != value]
+    return report.orderBy(F.col(value).desc_nulls_last(), *names)
+
+
 def top_k(
     df: DataFrame, value: str, name: str, k: int = 5, rank_col: str = "rank"
 ) -> DataFrame:
@@ -58,18 +64,21 @@ def totals_by_item(fact: DataFrame) -> DataFrame:
 
 
 def totals_by_item_organization(fact: DataFrame) -> DataFrame:
-    return totals_by(fact, "item_description", "organization_name")
+    """Largest total first, ties by name."""
+    return largest_first(totals_by(fact, "item_description", "organization_name"), "total_claims")
 
 
 def totals_by_coverage(fact: DataFrame) -> DataFrame:
-    return totals_by(fact, "coverage")
+    """Largest total first, ties by name."""
+    return largest_first(totals_by(fact, "coverage"), "total_claims")
 
 
 def encounters_by_organization(fact: DataFrame) -> DataFrame:
-    """Non-NULL encounter ids per organization name, not distinct (fan-out counts)."""
-    return fact.groupBy("organization_name").agg(
+    """Non-NULL encounter ids per organization name, not distinct (fan-out counts), largest first."""
+    counts = fact.groupBy("organization_name").agg(
         F.count("encounter_id").cast("bigint").alias("encounter_count")
     )
+    return largest_first(counts, "encounter_count")
 
 
 def _distinct_claims(fact: DataFrame, *keys: str) -> DataFrame:
@@ -134,3 +143,36 @@ def approx_claim_value_quantiles(claims: DataFrame, accuracy: int = 10_000) -> D
             F.col("_q")[2].cast("double").alias("p99"),
         )
     )
+
+
+def provider_cost_trends(claims: DataFrame) -> DataFrame:
+    """Claim costs per provider and month, with the month before and the spread of all providers.
+
+    Repeated claims count once; claims without provider, date or total do not
+    count.  ``previous_mean_value`` is the provider's mean in the calendar month
+    just before, ``month_mean_value`` the mean over all claims of the month, and
+    ``provider_spread`` the population standard deviation of the providers' means.
+    """
+    once = claims.groupBy("claim_id").agg(
+        F.min(F.struct("provider_reference_id", "created", "total_value")).alias("c")
+    )
+    counted = once.select(
+        F.col("c.provider_reference_id").alias("provider_id"),
+        F.trunc(F.col("c.created"), "month").alias("month"),
+        exact_money(F.col("c.total_value")).alias("value"),
+    ).where("provider_id is not null and month is not null and value is not null")
+    exact = counted.groupBy("provider_id", "month").agg(
+        F.count(F.lit(1)).alias("claim_count"), F.sum("value").alias("total")
+    )
+    each = exact.withColumn("mean_value", F.col("total").cast("double") / F.col("claim_count"))
+    by_provider = Window.partitionBy("provider_id").orderBy("month")
+    is_next = F.lag("month").over(by_provider) == F.add_months("month", -1)
+    beside = each.withColumn("previous_mean_value", F.when(is_next, F.lag("mean_value").over(by_provider)))
+    months = each.groupBy("month").agg(
+        (F.sum("total").cast("double") / F.sum("claim_count")).alias("month_mean_value"),
+        F.stddev_pop("mean_value").alias("provider_spread"),
+    )
+    return beside.join(months, "month").select(
+        "provider_id", "month", "claim_count", F.col("total").cast("double").alias("total_value"),
+        "mean_value", "previous_mean_value", "month_mean_value", "provider_spread",
+    )

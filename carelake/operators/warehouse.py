@@ -6,13 +6,14 @@ plan keeps the fan-out away from the shuffles:
 
 * claim lines are joined to their encounters before they meet the claims;
 * diagnoses are unnested and joined to conditions while there is still one
-  row per claim diagnosis, and condition codings are unnested right after;
-* the single multiplying shuffle join is the one on ``claim_id``; the
-  insurance unnest runs after it, inside the same task, and never shuffles.
-
-Organizations are broadcast only after their row count has been checked;
-otherwise Spark joins them by shuffle and adaptive execution splits the
-partition of an organization that holds a large share of all claims.
+  row per claim diagnosis;
+* the single multiplying shuffle join is the one on ``claim_id``; condition
+  codings and insurances are unnested after it, inside the same task, and never
+  shuffle.
+
+Spark broadcasts organizations while they are small; otherwise it joins them by
+shuffle, and adaptive execution splits the partition of an organization that holds
+a large share of all claims.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.columns import utc_date
-from carelake.operators.joins import broadcast_if_small
 
 FACT_COLUMNS = [
     "claim_id", "patient_id", "provider_id", "organization_id", "organization_name",
@@ -40,10 +40,9 @@ CONDITION_COLUMNS = [
 
 
 def _organizations_for_join(organizations: DataFrame) -> DataFrame:
-    orgs = organizations.select(
+    return organizations.select(
         "organization_id", "organization_name", "organization_type"
     ).where(F.col("organization_id").isNotNull())
-    return broadcast_if_small(orgs)
 
 
 def claim_diagnoses(claims: DataFrame) -> DataFrame:
@@ -148,14 +147,14 @@ def _detail_rows(
     extra = ["patient_id", "provider_reference_id", "claim_type_info", "total_value"]
     if keep_insurances:
         extra.append("all_insurances")
-    diag = _explode_codings(_with_conditions(_claim_diagnosis_rows(claims, extra), conditions))
+    diag = _with_conditions(_claim_diagnosis_rows(claims, extra), conditions)
     orgs = _organizations_for_join(organizations)
     diag = diag.join(orgs, diag["provider_reference_id"] == orgs["organization_id"], "left")
     lines = _lines_with_encounters(claim_items, encounters).withColumnRenamed(
         "claim_id", "_line_claim_id"
     )
-    rows = diag.join(lines, diag["claim_id"] == lines["_line_claim_id"], "left")
-    rows = rows.select(
+    rows = _explode_codings(diag.join(lines, diag["claim_id"] == lines["_line_claim_id"], "left"))
+    return rows.select(
         "claim_id", "patient_id",
         F.col("provider_reference_id").alias("provider_id"),
         "organization_id", "organization_name", "organization_type",
@@ -168,7 +167,6 @@ def _detail_rows(
         F.lit(1).alias("item_count"),
         *(["all_insurances"] if keep_insurances else []),
     )
-    return rows
 
 
 def claim_item_detail(
@@ -214,6 +212,41 @@ LISTING_COLUMNS = [
 ]
 
 
+# ---- integrity ----------------------------------------------------------------
+
+
+def broken_references(
+    claims: DataFrame,
+    claim_items: DataFrame,
+    organizations: DataFrame,
+    conditions: DataFrame,
+    encounters: DataFrame,
+) -> DataFrame:
+    """Ids that a claim or claim line refers to but the target table does not hold.
+
+    One row per link and id, with the number of references; NULL refers to
+    nothing.  References are counted before they meet the target's ids, so an id
+    that very many rows refer to is one row in the join.
+    """
+    diagnoses = claims.select(F.explode("diagnoses.diagnosis").alias("diagnosis"))
+    links = [
+        ("claim_provider", claims["provider_reference_id"], claims, organizations["organization_id"], organizations),
+        ("claim_diagnosis", diagnoses["diagnosis"], diagnoses, conditions["condition_id"], conditions),
+        ("item_claim", claim_items["claim_id"], claim_items, claims["claim_id"], claims),
+        ("item_encounter", claim_items["encounter"], claim_items, encounters["encounter_id"], encounters),
+    ]
+    found = None
+    for link, reference, rows, target, table in links:
+        referred = rows.select(reference.alias("reference_id")).where("reference_id is not null")
+        counted = referred.groupBy("reference_id").agg(F.count(F.lit(1)).alias("reference_count"))
+        known = table.select(target.alias("reference_id")).distinct()
+        broken = counted.join(known, "reference_id", "left_anti").select(
+            F.lit(link).alias("link"), "reference_id", "reference_count"
+        )
+        found = broken if found is None else found.unionByName(broken)
+    return found
+
+
 # ---- dimensions -------------------------------------------------------------
 
 

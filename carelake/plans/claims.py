@@ -1,10 +1,9 @@
 """Claims warehouse jobs: ``job(spark, base_dir) -> DataFrame``.
 
 ``base_dir`` holds the curated input tables (claims, organizations,
-claim_items, encounters, conditions) as Parquet.  The fact table is written
-once per application and base folder and every report reads the written
-table, so the fan-out is computed once and reports scan only the columns
-they need.
+claim_items, encounters, conditions) as Parquet.  The fact table is written once
+for each state of the inputs and every report reads the written table, so the
+fan-out is computed once and reports scan only the columns they need.
 """
 
 from __future__ import annotations
@@ -13,13 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import reports, warehouse
 from carelake.session import configure
-from carelake.sources.tables import location_for, read_table, write_parquet
+from carelake.sources.tables import derived_table, location_for, new_build, read_table, write_parquet
 
 WAREHOUSE_INPUTS = ("claims", "organizations", "claim_items", "encounters", "conditions")
 
-# Fact tables already written by this application, by location.
-_written_facts: dict[tuple[str, str], str] = {}
-
 
 def _inputs(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     configure(spark)
@@ -37,20 +33,18 @@ def warehouse_location(spark: SparkSession, base_dir: str) -> str:
 
 
 def fact_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The written fact table for ``base_dir``, built on first use in this application."""
+    """The written fact table for ``base_dir``, rebuilt when an input table has changed."""
     path = f"{warehouse_location(spark, base_dir)}/fact_claim_item"
-    key = (spark.sparkContext.applicationId, path)
-    if key not in _written_facts:
-        write_parquet(_build_fact(_inputs(spark, base_dir)), path)
-        _written_facts[key] = path
-    return spark.read.parquet(path)
+    return derived_table(
+        spark, base_dir, WAREHOUSE_INPUTS, path, lambda: _build_fact(_inputs(spark, base_dir))
+    )
 
 
 def build_claims_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild the star schema (four dimensions and the fact) and return the fact.
 
-    Tables are registered in the ``claims_warehouse`` schema as external tables
-    over the written folders; a rerun overwrites them in place.
+    Every table is written to a new folder first.  Then the names in the
+    ``claims_warehouse`` schema are pointed at the new folders, as external tables.
     """
     t = _inputs(spark, base_dir)
     root = warehouse_location(spark, base_dir)
@@ -62,20 +56,30 @@ def build_claims_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
         "dim_encounter": warehouse.dim_encounter(t["encounters"]),
         "fact_claim_item": _build_fact(t),
     }
-    for name, df in tables.items():
-        df.write.mode("overwrite").option("path", f"{root}/{name}").saveAsTable(
-            f"claims_warehouse.{name}"
-        )
-    _written_facts[(spark.sparkContext.applicationId, f"{root}/fact_claim_item")] = (
-        f"{root}/fact_claim_item"
-    )
-    return spark.read.parquet(f"{root}/fact_claim_item")
+    builds = {name: new_build(df, f"{root}/{name}") for name, df in tables.items()}
+    for name, folder in builds.items():
+        spark.sql(f"DROP TABLE IF EXISTS claims_warehouse.{name}")
+        spark.catalog.createTable(f"claims_warehouse.{name}", path=folder, source="parquet")
+    return spark.read.parquet(builds["fact_claim_item"])
 
 
 def _dimension(spark: SparkSession, base_dir: str, name: str, df: DataFrame) -> DataFrame:
     return write_parquet(df, f"{warehouse_location(spark, base_dir)}/{name}")
 
 
+def broken_references(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids that claims and claim lines refer to but no table holds."""
+    t = _inputs(spark, base_dir)
+    return warehouse.broken_references(
+        t["claims"], t["claim_items"], t["organizations"], t["conditions"], t["encounters"]
+    )
+
+
+def provider_cost_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Average claim cost per provider and month, beside the month before and all providers."""
+    return reports.provider_cost_trends(_inputs(spark, base_dir)["claims"])
+
+
 # ---- unnests, lookups and listings ------------------------------------------
 
 

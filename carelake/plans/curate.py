@@ -1,7 +1,7 @@
 """Curation jobs: ``job(spark, base_dir) -> DataFrame``.
 
 ``base_dir`` holds ``fhir_resources``, the staged-resource table.  Each job
-writes (overwrites) its curated table under the output root and returns the
+writes a new build of its curated table under the output root and returns the
 written table, so downstream jobs read compact, typed Parquet instead of
 re-parsing JSON.  ``resources_to_top_organizations`` runs the whole claims
 chain: five curated tables, the fact table and the top-organizations report.
@@ -13,8 +13,10 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carelake.operators import curate, reports, warehouse
+from carelake.operators import curate, encounters, reports, warehouse
+from carelake.plans import ingest
 from carelake.session import configure
 from carelake.sources.tables import location_for, read_table, write_parquet
 
@@ -101,9 +103,26 @@ def resources_to_top_organizations(spark: SparkSession, base_dir: str, k: int =
     orgs = curate_organizations(spark, base_dir)
     claims = curate_claims(spark, base_dir)
     items = curate_claim_items(spark, base_dir)
-    encounters = curate_encounters(spark, base_dir)
+    visits = curate_encounters(spark, base_dir)
     conditions = curate_conditions(spark, base_dir)
     fact = write_parquet(
-        warehouse.fact_claim_item(claims, orgs, items, encounters, conditions), f"{root}/fact_claim_item"
+        warehouse.fact_claim_item(claims, orgs, items, visits, conditions), f"{root}/fact_claim_item"
     )
     return write_parquet(reports.top_organizations(fact, k), f"{root}/top_organizations")
+
+
+def bundles_to_encounter_star(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stage the bundle files and build the encounter star schema; returns the fact table.
+
+    Four dimension tables (patients, providers, encounters, diagnoses) and the fact
+    are written, each as a new build that takes the place of the earlier one.
+    """
+    root = location_for(spark, "encounter_star", base_dir)
+    staged = ingest.stage_bundles(spark, base_dir).withColumn("staging_id", F.lit(0))  # one row per key already
+    patients = write_parquet(encounters.dim_patient(staged), f"{root}/dim_patient")
+    providers = write_parquet(encounters.dim_provider(staged), f"{root}/dim_provider")
+    write_parquet(curate.curate_encounters(staged), f"{root}/dim_encounter")
+    claims, items = curate.curate_claims(staged), curate.curate_claim_items(staged)
+    diagnoses = encounters.encounter_diagnoses(claims, items, curate.curate_conditions(staged))
+    diagnoses = write_parquet(diagnoses, f"{root}/dim_diagnosis")
+    return write_parquet(encounters.fact_encounter(staged, patients, providers, diagnoses), f"{root}/fact_encounter")

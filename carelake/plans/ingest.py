@@ -1,10 +1,10 @@
 """Bundle ingest jobs: ``job(spark, base_dir) -> DataFrame``.
 
 ``base_dir`` holds ``bundle_files`` (one row per landed file) and, for the
-staged-resource jobs, ``fhir_resources``.  The bundle bodies are parsed once
-per application and base folder into an ingest log (bad files plus every entry
-with its rejection reason), written under the output root; every report reads
-that log, so each body is parsed once however many reports run.
+staged-resource jobs, ``fhir_resources``.  The bundle bodies are parsed once for
+each state of the table into an ingest log (bad files plus every entry with its
+rejection reason), written under the output root; every report reads that log,
+so each body is parsed once however many reports run, and again when files arrive.
 
 The staging tables are append-only: a load inserts only keys the table does
 not hold yet, so loading the same files again changes nothing.
@@ -12,16 +12,13 @@ not hold yet, so loading the same files again changes nothing.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators import ingest
 from carelake.session import configure
 from carelake.sources.bundles import read_bundle_table
-from carelake.sources.tables import location_for, read_table, write_parquet
-
-_written_logs: dict[tuple[str, str], str] = {}
+from carelake.sources.tables import derived_table, location_for, path_exists, read_table, write_parquet
 
 
 def bundle_files(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -34,14 +31,13 @@ def ingest_location(spark: SparkSession, base_dir: str) -> str:
 
 
 def ingest_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The written ingest log for ``base_dir``, parsed on first use in this application."""
-    path = f"{ingest_location(spark, base_dir)}/ingest_log"
-    key = (spark.sparkContext.applicationId, path)
-    if key not in _written_logs:
-        log = ingest.ingest_log(ingest.parse_bundles(bundle_files(spark, base_dir)))
-        write_parquet(log, path)
-        _written_logs[key] = path
-    return spark.read.parquet(path)
+    """The written ingest log for ``base_dir``, parsed anew when the bundle table has changed."""
+
+    def parse() -> DataFrame:
+        return ingest.ingest_log(ingest.parse_bundles(bundle_files(spark, base_dir)))
+
+    configure(spark)
+    return derived_table(spark, base_dir, ["bundle_files"], f"{ingest_location(spark, base_dir)}/ingest_log", parse)
 
 
 def _entries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -61,16 +57,13 @@ def append_new_keys(
     Only the key columns of the existing table are read for the anti join.
     Returns the whole table read back.
     """
-    try:
-        existing = spark.read.parquet(path).select(*key)
-        new = candidates.join(existing, key, "left_anti")
-    except AnalysisException:
-        new = candidates
-    writer = new.withColumn("load_timestamp", F.current_timestamp()).write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return spark.read.parquet(path)
+    stamped = candidates.withColumn("load_timestamp", F.current_timestamp())
+    table = spark.read.schema(stamped.schema)
+    new = stamped
+    if path_exists(spark, path):
+        new = stamped.join(table.parquet(path).select(*key), key, "left_anti")
+    new.write.mode("append").partitionBy(*(partition_by or [])).parquet(path)
+    return table.parquet(path)
 
 
 # ---- staging ------------------------------------------------------------------
@@ -128,6 +121,10 @@ def load_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.load_totals(_entries(spark, base_dir), supported_types(spark))
 
 
+def load_counts_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.load_counts_by_file(_entries(spark, base_dir))
+
+
 def load_organization_bundles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stage Organization resources of hospital files; the id audits are written beside."""
     root = ingest_location(spark, base_dir)
@@ -173,3 +170,10 @@ def dedupe_staged_resources(spark: SparkSession, base_dir: str) -> DataFrame:
     staged = read_table(spark, base_dir, "fhir_resources")
     out = location_for(spark, "staged_resources", base_dir) + "/deduplicated"
     return write_parquet(ingest.dedupe_staged(staged), out)
+
+
+def resource_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every version of the staged resources with its period; returns the written table."""
+    configure(spark)
+    history = ingest.resource_history(read_table(spark, base_dir, "fhir_resources"))
+    return write_parquet(history, location_for(spark, "staged_resources", base_dir) + "/history")

@@ -7,6 +7,8 @@ without the note text, for review tools and spreadsheets.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +52,16 @@ def note_features_from_csv(spark: SparkSession, csv_path: str) -> DataFrame:
 
 
 def note_model_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return notes.note_model_features(clinical_notes(spark, base_dir))
+    """TF-IDF weights; the notes are split into terms once, into a table that both passes read."""
+    raw = clinical_notes(spark, base_dir)
+    terms = write_parquet(notes.note_terms(raw), f"{notes_location(spark, base_dir)}/note_terms")
+    return notes.term_weights(terms, raw.select("note_id").distinct().count())
+
+
+def note_stage_by_patient(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest known CKD stage per patient."""
+    features = notes.note_features(clinical_notes(spark, base_dir), notes.default_stop_words())
+    return notes.latest_stages(features, read_table(spark, base_dir, "note_dates"))
 
 
 def ckd_classifier(
@@ -66,9 +77,8 @@ def ckd_classifier(
     inputs = write_parquet(ckd_model.model_inputs(raw, notes.default_stop_words()), f"{root}/model_inputs")
     rows = ckd_model.labelled(inputs, labels)
     train = ckd_model.with_class_weights(rows.where(~F.col("held_out")))
-    pipeline = ckd_model.ckd_pipeline(ckd_model.vocabulary(raw, settings.vocabulary_size), settings)
-    model_path = f"{root}/ckd_model"
-    pipeline.fit(train).write().overwrite().save(model_path)
+    model_path = f"{root}/ckd_model/{uuid.uuid4().hex}"
+    ckd_model.ckd_pipeline(inputs, settings).fit(train).save(model_path)
     scored = write_parquet(ckd_model.scores(PipelineModel.load(model_path), inputs), f"{root}/ckd_scores")
     held_out = rows.where(F.col("held_out")).select("note_id")
     write_parquet(ckd_model.balanced_accuracy(scored.join(held_out, "note_id"), labels), f"{root}/ckd_metrics")

@@ -1,8 +1,8 @@
 """Country-by-year panel jobs: ``job(spark, base_dir) -> DataFrame``.
 
 ``base_dir`` holds ``country_indicators`` as Parquet.  The cleaned panel is
-written once per application and base folder; the analyses read the written
-table, as a team would read a cleaned table instead of re-cleaning.
+written once for each state of the input; the analyses read the written table, as
+a team would read a cleaned table instead of re-cleaning.
 """
 
 from __future__ import annotations
@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators import panel
 from carelake.session import configure
-from carelake.sources.tables import location_for, read_table, write_parquet
-
-_written: dict[tuple[str, str], str] = {}
+from carelake.sources.tables import derived_table, location_for, read_table, write_parquet
 
 
 def raw_panel(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -26,35 +24,32 @@ def panel_location(spark: SparkSession, base_dir: str) -> str:
     return location_for(spark, "panel", base_dir)
 
 
+def cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The written cleaned panel, cleaned anew when the input table has changed."""
+    path = f"{panel_location(spark, base_dir)}/clean_panel"
+    return derived_table(
+        spark, base_dir, ["country_indicators"], path, lambda: panel.clean_panel(raw_panel(spark, base_dir))
+    )
+
+
 def clean_panel(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the cleaned panel, with duplicate and gap inspections before and after.
+    """The cleaned panel, with duplicate and gap inspections written beside it.
 
     The inspection table holds the number of repeated country-years and of
     gap triples in the raw and in the cleaned panel; after cleaning both are 0
     unless a gap has no neighbours on both sides.
     """
-    raw = raw_panel(spark, base_dir)
-    root = panel_location(spark, base_dir)
-    cleaned = write_parquet(panel.clean_panel(raw), f"{root}/clean_panel")
-    _written[(spark.sparkContext.applicationId, root)] = root
+    raw, clean = raw_panel(spark, base_dir), cleaned(spark, base_dir)
     inspections = (
         panel.duplicate_rows(raw).select(F.lit("duplicates_before").alias("check"))
         .unionByName(panel.gap_neighbours(raw).select(F.lit("gaps_before").alias("check")))
-        .unionByName(panel.duplicate_rows(cleaned).select(F.lit("duplicates_after").alias("check")))
-        .unionByName(panel.gap_neighbours(cleaned).select(F.lit("gaps_after").alias("check")))
+        .unionByName(panel.duplicate_rows(clean).select(F.lit("duplicates_after").alias("check")))
+        .unionByName(panel.gap_neighbours(clean).select(F.lit("gaps_after").alias("check")))
         .groupBy("check")
         .count()
     )
-    write_parquet(inspections, f"{root}/clean_panel_inspections")
-    return cleaned
-
-
-def cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The written cleaned panel, cleaning it first if this application has not."""
-    root = panel_location(spark, base_dir)
-    if (spark.sparkContext.applicationId, root) not in _written:
-        return clean_panel(spark, base_dir)
-    return spark.read.parquet(f"{root}/clean_panel")
+    write_parquet(inspections, f"{panel_location(spark, base_dir)}/clean_panel_inspections")
+    return clean
 
 
 # ---- steps on the raw panel -------------------------------------------------------
@@ -96,6 +91,14 @@ def developing_countries(spark: SparkSession, base_dir: str) -> DataFrame:
     return panel.developing_countries(raw_panel(spark, base_dir))
 
 
+def distinct_statuses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return panel.distinct_statuses(raw_panel(spark, base_dir))
+
+
+def distinct_years(spark: SparkSession, base_dir: str) -> DataFrame:
+    return panel.distinct_years(raw_panel(spark, base_dir))
+
+
 # ---- analyses of the cleaned panel ------------------------------------------------
 
 

@@ -1,8 +1,8 @@
 """Reading a staged-resource table from a relational database.
 
-Staging tables kept in a database are read in parallel: the numeric staging
-key is split into ``partitions`` ranges, each read by its own task with its
-own connection, ``fetch_size`` rows per round trip.  Only the columns the jobs
+Staging tables kept in a database are read in parallel: the numeric staging key is
+split into ``partitions`` ranges between its lowest and highest value, each read by
+its own task with its own connection, ``fetch_size`` rows per round trip.  Only the columns the jobs
 use are selected, and a resource type filter is pushed into the database.
 """
 
@@ -17,29 +17,28 @@ def read_staged_jdbc(
     table: str,
     properties: dict[str, str],
     key_column: str = "staging_id",
-    lower_bound: int = 1,
-    upper_bound: int = 1 << 31,
     partitions: int = 64,
     fetch_size: int = 10_000,
     resource_type: str | None = None,
 ) -> DataFrame:
     """The staging table ``table`` as ``staging_id, resource_type, resource_id, resource, load_timestamp``.
 
-    ``lower_bound`` and ``upper_bound`` only shape the ranges; rows outside
-    them are still read (by the first and last task).
+    The key's range is asked of the database first; rows added meanwhile are still
+    read, by the first and last task.
     """
+    connection = spark.read.format("jdbc").option("url", url).options(**properties)
+    ends = connection.option("query", f"SELECT MIN({key_column}), MAX({key_column}) FROM {table}").load().first()
     reader = (
         spark.read.format("jdbc")
+        .options(**properties)
         .option("url", url)
         .option("dbtable", table)
         .option("partitionColumn", key_column)
-        .option("lowerBound", str(lower_bound))
-        .option("upperBound", str(upper_bound))
+        .option("lowerBound", str(ends[0] or 0))
+        .option("upperBound", str((ends[1] or 0) + 1))
         .option("numPartitions", str(partitions))
         .option("fetchsize", str(fetch_size))
     )
-    for key, value in properties.items():
-        reader = reader.option(key, value)
     df = reader.load().select(
         key_column, "resource_type", "resource_id", "resource", "load_timestamp"
     ).withColumnRenamed(key_column, "staging_id")

@@ -3,7 +3,9 @@
 Input tables are Parquet files named ``<name>.parquet`` under a base folder.
 Result tables are written as Parquet under an output root that lives in the
 cluster's shared checkpoint folder (``spark.checkpoint.dir``), so written
-tables survive executor loss and cut long lineages.  A local session without a
+tables survive executor loss and cut long lineages.  Every write of a table makes
+a new build in a folder of its own: results read from earlier builds stay readable,
+and a write that fails leaves them as they were.  A local session without a
 checkpoint folder gets a private temporary one; a cluster session must name
 one.
 """
@@ -12,11 +14,18 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
+import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_SETTING = "carelake.output.dir"
 
+# The last build of each derived table of this process: the state of its inputs, and its folder.
+_builds: dict[tuple[str, str], tuple[str, str]] = {}
+
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from ``base_dir``."""
@@ -60,10 +69,54 @@ def location_for(spark: SparkSession, area: str, base_dir: str) -> str:
     return f"{output_root(spark)}/{area}_{digest}"
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite ``path`` with ``df`` and return the written table read back."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system of ``path``, and the path as it wants it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    system, found = _file_system(spark, path)
+    return system.exists(found)
+
+
+def new_build(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> str:
+    """Write ``df`` as the newest build of the table ``path``; returns the build's folder."""
+    build = f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.partitionBy(*partition_by).parquet(build)
+    return build
+
+
+def write_parquet(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> DataFrame:
+    """Write ``df`` as the newest build of the table ``path`` and return it read back."""
+    return df.sparkSession.read.parquet(new_build(df, path, partition_by))
+
+
+def read_newest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete build of the table ``path``."""
+    system, done = _file_system(spark, f"{path}/*/_SUCCESS")
+    builds = [found.getPath().getParent().toString() for found in system.globStatus(done) or []]
+    if not builds:
+        raise FileNotFoundError(f"{path} has no complete build")
+    return spark.read.parquet(max(builds))
+
+
+def input_state(spark: SparkSession, base_dir: str, names: Iterable[str]) -> str:
+    """Digest of the files of input tables: their paths, lengths and modification times."""
+    paths = [f"{base_dir.rstrip('/')}/{name}.parquet" for name in names]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return str(tuple(files.agg(F.count(F.lit(1)), F.sum(each)).first()))
+
+
+def derived_table(
+    spark: SparkSession, base_dir: str, inputs: Iterable[str], path: str, build: Callable[[], DataFrame]
+) -> DataFrame:
+    """The table ``path``, built anew whenever a file of its input tables has changed.
+
+    While the inputs stay as they are, an application builds the table once.
+    """
+    key, state = (spark.sparkContext.applicationId, path), input_state(spark, base_dir, inputs)
+    if _builds.get(key, ("", ""))[0] != state:
+        _builds[key] = (state, new_build(build(), path))
+    return spark.read.parquet(_builds[key][1])

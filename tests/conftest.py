@@ -1,12 +1,8 @@
-"""Shared fixtures: a local Spark session, the test-data folder and a DuckDB comparer."""
+"""Shared fixtures: a local Spark session and the test-data folder."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
-from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -28,53 +24,3 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def sf001(data_root) -> str:
     return str(data_root / "sf0.01")
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, bool):
-        return v
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
-    if isinstance(v, dt.datetime):
-        return round(v.timestamp(), 6)
-    if isinstance(v, dt.date):
-        return v.isoformat()
-    if isinstance(v, dict):
-        return tuple(_norm(x) for x in v.values())
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of_spark(df) -> Counter:
-    return Counter(tuple(_norm(x) for x in r) for r in df.collect())
-
-
-def rows_of_duckdb(sql: str, base_dir: str, tables: list[str]) -> Counter:
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in tables:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base_dir}/{t}.parquet')")
-    return Counter(tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall())
-
-
-def assert_same_multiset(left: Counter, right: Counter):
-    if left == right:
-        return
-    only_l = left - right
-    only_r = right - left
-    msg = (
-        f"rows differ: {sum(only_l.values())} only in Spark, {sum(only_r.values())} only in DuckDB\n"
-        f"spark sample: {list(only_l)[:3]}\nduckdb sample: {list(only_r)[:3]}"
-    )
-    raise AssertionError(msg)

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from carelake.operators import curate
-from conftest import assert_same_multiset, rows_of_spark
+from table_compare import assert_same_multiset, rows_of_spark
 
 _DECIMAL_TEXT = re.compile(r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
 _FULL_DATE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators import ingest
 from carelake.plans import ingest as jobs
-from conftest import assert_same_multiset, rows_of_spark
+from table_compare import assert_same_multiset, rows_of_spark
 
 _BLANK = re.compile(r"^[ \t\n\x0b\f\r]*$")
 

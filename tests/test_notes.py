@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from carelake.operators import notes
 from carelake.plans import notes as note_jobs
 from carelake.sources.csv import read_notes_csv, write_csv
-from conftest import assert_same_multiset, rows_of_spark
+from table_compare import assert_same_multiset, rows_of_spark
 
 _RUNS = re.compile(r"[a-z0-9]+")
 _EGFR = re.compile(r"(?<![A-Za-z0-9_])egfr\s*[:=]?\s*([0-9]+)", re.IGNORECASE | re.ASCII)

@@ -6,7 +6,7 @@ import pytest
 
 from carelake.operators import panel_sql as sql
 from carelake.plans import panel
-from conftest import assert_same_multiset, rows_of_duckdb, rows_of_spark
+from table_compare import assert_same_multiset, rows_of_duckdb, rows_of_spark
 
 CASES = [
     (panel.clean_panel, sql.CLEAN_PANEL),

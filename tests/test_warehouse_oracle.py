@@ -6,7 +6,7 @@ import pytest
 
 from carelake.operators import warehouse_sql as sql
 from carelake.plans import claims
-from conftest import assert_same_multiset, rows_of_duckdb, rows_of_spark
+from table_compare import assert_same_multiset, rows_of_duckdb, rows_of_spark
 
 TABLES = ["claims", "organizations", "claim_items", "encounters", "conditions"]
 
