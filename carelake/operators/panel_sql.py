@@ -218,3 +218,7 @@ r AS (SELECT CAST(row_number() OVER (ORDER BY change ASC, country ASC) AS INTEGE
       FROM t WHERE change < 0)
 SELECT rank, country, start_year, end_year, start_value, end_value, change FROM r WHERE rank <= 10
 """
+
+DISTINCT_STATUSES = "SELECT DISTINCT status FROM country_indicators WHERE status <> ''"
+
+DISTINCT_YEARS = "SELECT DISTINCT year FROM country_indicators"

@@ -227,3 +227,36 @@ SELECT organization_name, encounter_type, count(*) AS claim_count,
        CAST(round(sum(v), 2) AS DOUBLE) AS total_value
 FROM c GROUP BY organization_name, encounter_type
 """
+
+BROKEN_REFERENCES = """
+WITH refs AS (
+  SELECT 'claim_provider' AS link, provider_reference_id AS id FROM claims
+  UNION ALL SELECT 'claim_diagnosis', unnest(diagnoses).diagnosis FROM claims
+  UNION ALL SELECT 'item_claim', claim_id FROM claim_items
+  UNION ALL SELECT 'item_encounter', encounter FROM claim_items
+), targets AS (
+  SELECT DISTINCT 'claim_provider' AS link, organization_id AS id FROM organizations
+  UNION SELECT 'claim_diagnosis', condition_id FROM conditions
+  UNION SELECT 'item_claim', claim_id FROM claims
+  UNION SELECT 'item_encounter', encounter_id FROM encounters
+)
+SELECT link, id, count(*) FROM refs
+WHERE id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM targets t WHERE t.link = refs.link AND t.id = refs.id)
+GROUP BY link, id
+"""
+
+PROVIDER_COST_TRENDS = """
+WITH once AS (
+  SELECT DISTINCT claim_id, provider_reference_id AS provider_id,
+         CAST(date_trunc('month', created) AS DATE) AS month, CAST(total_value AS DECIMAL(18, 2)) AS value
+  FROM claims WHERE provider_reference_id IS NOT NULL AND created IS NOT NULL AND total_value IS NOT NULL
+), means AS (
+  SELECT provider_id, month, count(*) AS n, sum(value) AS total, CAST(sum(value) AS DOUBLE) / count(*) AS mean
+  FROM once GROUP BY ALL
+), months AS (
+  SELECT month, CAST(sum(total) AS DOUBLE) / sum(n) AS mean, stddev_pop(mean) AS spread FROM means GROUP BY month
+)
+SELECT m.provider_id, m.month, m.n, CAST(m.total AS DOUBLE), m.mean, p.mean, months.mean, months.spread
+FROM means m JOIN months USING (month)
+LEFT JOIN means p ON p.provider_id = m.provider_id AND p.month = m.month - INTERVAL 1 MONTH
+"""

@@ -38,6 +38,8 @@ CASES = [
     (panel.always_zero_entities, sql.ALWAYS_ZERO_ENTITIES),
     (panel.panel_counts, sql.PANEL_COUNTS),
     (panel.sharpest_declines, sql.SHARPEST_DECLINES),
+    (panel.distinct_statuses, sql.DISTINCT_STATUSES),
+    (panel.distinct_years, sql.DISTINCT_YEARS),
 ]
 
 

@@ -33,6 +33,9 @@ CASES = [
     (claims.totals_by_coverage, sql.TOTALS_BY_COVERAGE),
     (claims.encounters_by_organization, sql.ENCOUNTERS_BY_ORGANIZATION),
     (claims.claims_by_facility_type, sql.CLAIMS_BY_FACILITY_TYPE),
+    (claims.build_claims_warehouse, sql.FACT_CLAIM_ITEM),
+    (claims.broken_references, sql.BROKEN_REFERENCES),
+    (claims.provider_cost_trends, sql.PROVIDER_COST_TRENDS),
 ]
 
 
