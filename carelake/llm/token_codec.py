@@ -20,7 +20,7 @@ TRUST_BITS = 12
 FREQUENCY_BITS = 18  # so many different ids (as a power of two) fit into one group
 CONTEXT_SLOTS = 10  # bits of the hashed contexts of a block
 LEARNING_SHIFT = 4
-LONGEST_BLOCK, SHORTEST_BLOCK, WANTED_BLOCKS = 4096, 256, 1024
+BLOCK_IDS = 4096  # shorter blocks end before their predictions have learned much
 
 _WORD, _LOW_WORD = np.uint64(32), np.uint64(0xFFFFFFFF)
 _TOTAL = np.uint64(TRUST_BITS + FREQUENCY_BITS)
@@ -100,7 +100,7 @@ def encode(ids: np.ndarray) -> CodedGroup:
         symbols, ranks, counts = np.unique(ids, return_inverse=True, return_counts=True)
     shares = _frequency_table(counts.astype(np.int64))
     starts = np.concatenate([[0], np.cumsum(shares)[:-1]])
-    length = int(np.clip(len(ids) // WANTED_BLOCKS, SHORTEST_BLOCK, LONGEST_BLOCK))
+    length = min(len(ids), BLOCK_IDS)
     blocks = -(-len(ids) // length)
     padded = np.full(blocks * length, ranks[-1], np.int32)
     padded[: len(ids)] = ranks
