@@ -41,6 +41,29 @@ def test_repeated_passages_are_cut_from_all_but_the_first_document(spark):
     assert lines.repeated_passages(df.limit(0)).count() == 0
 
 
+def test_passages_are_found_wherever_they_start_and_end(spark):
+    passage, other = _words(1, 60), _words(2, 50)
+    middle = " ".join(passage.split()[15:45])  # in document 0 without the words around it
+    texts = {
+        0: f"{_words(10, 30)} {middle} {_words(11, 30)}",
+        1: f"{_words(12, 20)} {passage} {_words(13, 20)}\n{_words(14, 9)} {other}",
+        2: f"{_words(15, 7)} {passage.upper()} {_words(16, 8)}",
+        3: f"{_words(17, 7)} {passage[:202]}\n{passage[203:]}\n{_words(18, 8)}",
+        4: f"{other} {_words(19, 70)} {other} {_words(20, 3)}",
+        5: f"{_words(21, 9)} {' '.join(passage.split()[:49])} {_words(22, 9)}",
+        6: "again " * 130,
+    }
+    df = _docs(spark, [(i, t, "a") for i, t in texts.items()])
+    found = {(r.doc_id, r.words, r.first_doc_id) for r in lines.repeated_passages(df).collect()}
+    assert found == {(2, 60, 1), (3, 60, 1), (4, 50, 1), (6, 80, 6)}
+    kept = {r.doc_id: r.text for r in lines.remove_repeated_passages(df).collect()}
+    assert {i: kept[i] for i in (0, 1, 5)} == {i: texts[i] for i in (0, 1, 5)}
+    assert kept[2] == f"{_words(15, 7)} {_words(16, 8)}"
+    assert kept[3] == f"{_words(17, 7)} \n{_words(18, 8)}"
+    assert kept[4] == f"{_words(19, 70)} {_words(20, 3)}"
+    assert kept[6] == "again " * 50
+
+
 def test_shares_stop_at_their_limit():
     targets = mixing.share_out({"a": 10, "b": 100, "c": 1000}, {"a": 5, "b": 2, "c": 1}, 600)
     assert targets == {"a": 20.0, "b": 200.0, "c": 380.0}
