@@ -3,8 +3,10 @@
 Documents are cut only where they exceed a sequence.  The pieces are dealt to
 partitions of bounded size, and each runs best-fit decreasing.  Dual-feasible
 functions of the piece lengths give a number of sequences that no packing can go
-below.  While the packing has more than that, the pieces of sequences with gaps
-are exchanged: they are dealt anew to fewer partitions and packed again.
+below, for each partition and for all pieces together.  While the packing has more
+than the latter, pieces are exchanged: those of partitions above their own bound
+once, and those of sequences with gaps until this neither saves a sequence nor
+leaves fewer partitions.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from carelake.llm.tokens import encoder
 
 PIECES_PER_PARTITION = 100_000
 FULL_ENOUGH = 1 / 256  # share of a sequence that may stay free without an exchange
-PLAN = "uid long, length int, sequence_id long, offset long, free int"
+PLAN = "uid long, length int, sequence_id long, offset long, free int, certified boolean"
 
 
 def lower_bound(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> int:
@@ -104,24 +106,26 @@ def plan_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
     sizes = pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).toPandas()  # at most ``capacity`` rows
     bound = lower_bound(sizes["length"].to_numpy(), sizes["n"].to_numpy(), capacity)
     waiting, count, settled = pieces.select("uid", F.col("length").cast("int")), int(sizes["n"].sum()), []
-    done, turn = 0, 0
+    before, done, turn = count + 1, 0, 0
     while True:
         parts = -(-count // PIECES_PER_PARTITION) or 1
         planned = stored(_pack(waiting, parts, turn, capacity), "sequence-plan")
-        gaps = F.col("free") > int(capacity * FULL_ENOUGH)
-        firsts = planned.where("offset = 0").agg(
-            F.count(F.lit(1)).alias("all"), F.count(F.when(gaps, 1)).alias("open")
-        )
-        sequences = firsts.first()
-        if parts == 1 or done + sequences["all"] <= bound:
+        sequences = planned.where("offset = 0").count()
+        gained = sequences < before
+        if sequences > before:  # the exchange did harm, so the plan before it stays
+            planned, sequences = waiting, before
+        if parts == 1 or done + sequences <= bound:
+            return _joined([*settled, planned])
+        again = F.col("free") > int(capacity * FULL_ENOUGH)
+        if turn == 0:
+            again |= ~F.col("certified")
+        waiting = planned.where(again)
+        left = waiting.agg(F.count(F.lit(1)).alias("pieces"), F.count_if(F.col("offset") == 0).alias("sequences")).first()
+        if turn > 0 and not gained and -(-left["pieces"] // PIECES_PER_PARTITION) >= parts:
             return _joined([*settled, planned])
-        waiting = planned.where(gaps)
-        settled.append(planned.where(~gaps))
-        done += sequences["all"] - sequences["open"]
-        left = waiting.count()
-        if -(-left // PIECES_PER_PARTITION) >= parts:  # the exchange no longer thins them out
-            return _joined([*settled, waiting])
-        count, turn = left, turn + 1
+        settled.append(planned.where(~again))
+        done += sequences - left["sequences"]
+        count, before, turn = left["pieces"], left["sequences"], turn + 1
 
 
 def _joined(parts: list[DataFrame]) -> DataFrame:
@@ -132,11 +136,15 @@ def _joined(parts: list[DataFrame]) -> DataFrame:
 
 
 def _pack(pieces: DataFrame, parts: int, turn: int, capacity: int) -> DataFrame:
-    """One run of best-fit decreasing in each of ``parts`` partitions dealt by hash."""
+    """One run of best-fit decreasing in each of ``parts`` partitions dealt by hash.
+
+    ``certified`` tells whether a partition has as few sequences as its pieces allow.
+    """
 
     def pack(batch: pd.DataFrame) -> pd.DataFrame:
         batch = batch.sort_values("uid")
         place, offset, free = best_fit_decreasing(batch["length"].to_numpy(), capacity)
+        bound = lower_bound(*np.unique(batch["length"].to_numpy(), return_counts=True), capacity)
         first = (turn << 24 | int(batch["part"].iloc[0])) << 32
         return pd.DataFrame(
             {
@@ -145,6 +153,7 @@ def _pack(pieces: DataFrame, parts: int, turn: int, capacity: int) -> DataFrame:
                 "sequence_id": first + place,
                 "offset": offset,
                 "free": free[place].astype(np.int32),
+                "certified": len(free) <= bound,
             }
         )
 

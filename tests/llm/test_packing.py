@@ -84,3 +84,12 @@ def test_packed_documents(spark, monkeypatch):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_documents(docs, read_tokenizer(tokenizer_path("word_bpe_49k.json")), 1).count() == 0
+
+
+def test_pieces_above_their_bound_are_dealt_anew(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PIECES_PER_PARTITION", 50)
+    pieces = spark.range(200).selectExpr("id as uid", "if(id % 2 = 0, 600, 300) as length")  # gaps in every sequence
+    first = packing._pack(pieces, 4, 0, 1000).where("offset = 0").count()
+    plan = packing.plan_sequences(pieces, 1000).collect()
+    assert sorted(r.uid for r in plan) == list(range(200))
+    assert 100 <= len({r.sequence_id for r in plan}) < first
