@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm import (
+    alignment,
     inner_products,
     language,
     lines,
@@ -112,3 +113,9 @@ def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.join(sources, F.col("of").eqNullSafe(F.col("source"))).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("__times")).alias("taken")
     )
+
+
+def aligned_tokenizers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common its links are."""
+    tokenizers = alignment.read_tokenizer_pair(tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    return alignment.align_documents(read_table(spark, base_dir, "documents"), tokenizers)[0]

@@ -15,10 +15,10 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # White space by the Unicode standard, as the tokenizers' own split patterns see it.
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_LETTER = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f"
-_PIECES = re.compile(f" ?[{_LETTER}]++(?=[ \\n.,;:!?]|\\Z)|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_WORD = re.compile(f" ?[{_LETTER}]+")
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LETTER = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f"
+_PIECES = re.compile(f" ?[{LETTER}]++(?=[ \\n.,;:!?]|\\Z)|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+_WORD = re.compile(f" ?[{LETTER}]+")
 REMEMBERED_PIECES = 300_000
 LONG_PIECE = 100  # longer ones are rarely seen again
 
