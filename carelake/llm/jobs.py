@@ -15,6 +15,7 @@ from carelake.llm import (
     mixing,
     packing,
     quality,
+    search,
     simhash,
     token_files,
     urls,
@@ -119,3 +120,8 @@ def aligned_tokenizers(spark: SparkSession, base_dir: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document, and how common its links are."""
     tokenizers = alignment.read_tokenizer_pair(tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
     return alignment.align_documents(read_table(spark, base_dir, "documents"), tokenizers)[0]
+
+
+def documents_by_item(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fifty documents that share most with each benchmark item, rare words counting more."""
+    return search.rank_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"), top=50)
