@@ -30,7 +30,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from carelake.llm.common import stored
 
 ITEM_BYTES = 4 << 20  # text of the items that are searched for at once
-CELLS = 1 << 22  # scores that a task holds at once
+CELLS = 1 << 17  # scores that a task works out at once, each from at most the terms of one item
 BAGS_PER_TASK = 1 << 16  # at least: each task returns up to ``top`` documents for every item
 # ASCII letters and digits stay, A to Z in lower case; other ASCII characters part terms.
 _TERM_BYTES = bytes(ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
