@@ -42,6 +42,11 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(factors, dtype=np.uint64)
 
 
+def _power_tables(count: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Powers of each base and of its inverse, up to ``count``."""
+    return [(_powers(b, count), _powers(pow(b, -1, 1 << 64), count)) for b in BASES]
+
+
 def _mixed(values: np.ndarray) -> np.ndarray:
     """Spread the bits of each hash, so that the order of hashes is as good as random."""
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -65,7 +70,7 @@ class Words:
     Words that differ only in case and white space are equal.
     """
 
-    powers = [(_powers(b, 1 << 12), _powers(pow(b, -1, 1 << 64), 1 << 12)) for b in BASES]
+    common_powers = _power_tables(1 << 14)  # for most texts; longer ones have their own
 
     def __init__(self, text: str):
         codes = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")
@@ -76,11 +81,11 @@ class Words:
         breaks = np.flatnonzero(codes == ord("\n"))
         digests = b"".join(map(xxhash.xxh3_128_digest, text.lower().split()))
         self.count = len(starts)
-        if self.count >= len(Words.powers[0][0]):
-            Words.powers = [(_powers(b, 2 * self.count), _powers(pow(b, -1, 1 << 64), 2 * self.count)) for b in BASES]
+        is_long = self.count >= len(Words.common_powers[0][0])
+        self.powers = _power_tables(self.count) if is_long else Words.common_powers
         lanes = np.frombuffer(digests, "<u8").reshape(-1, 2)
         self.sums = np.zeros((2, self.count + 1), np.uint64)
-        for lane, (up, _) in enumerate(Words.powers):
+        for lane, (up, _) in enumerate(self.powers):
             np.cumsum(lanes[:, lane] * up[: self.count], out=self.sums[lane, 1:])
         of = np.searchsorted(breaks, starts)  # line breaks before each word
         self.heads = _changes(of)  # first word of each line that has words
@@ -97,7 +102,7 @@ class Words:
 
     def hashes(self, lane: int, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         sums = self.sums[lane]
-        return _mixed((sums[end] - sums[begin]) * Words.powers[lane][1][begin])
+        return _mixed((sums[end] - sums[begin]) * self.powers[lane][1][begin])
 
     def units(self, kind: int, begin: np.ndarray, end: np.ndarray, anchor: np.ndarray, digest: np.ndarray) -> np.ndarray:
         """One row per span of words, as in ``UNIT`` without the document."""

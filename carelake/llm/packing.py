@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.common import stored
-from carelake.llm.tokens import encoder
+from carelake.llm.tokens import TextEncoder
 
 PIECES_PER_PARTITION = 100_000
 FULL_ENOUGH = 1 / 256  # share of a sequence that may stay free without an exchange
@@ -85,7 +85,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: in
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(shared.value).encode
+        encode = TextEncoder(shared.value).encode
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm import token_codec
-from carelake.llm.tokens import encoder
+from carelake.llm.tokens import TextEncoder
 
 GROUP_IDS = 1 << 23
 FILE_ROW = (
@@ -39,7 +39,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     end = np.array([end_id], "<u4").tobytes()
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, part, first = encoder(shared.value).encode, TaskContext.get().partitionId(), 0
+        encode, part, first = TextEncoder(shared.value).encode, TaskContext.get().partitionId(), 0
         doc_ids, held, size = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"], strict=True):

@@ -9,9 +9,8 @@ other.  Words recur, and looking a piece up is many times faster than encoding i
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from struct import pack
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # White space by the Unicode standard, as the tokenizers' own split patterns see it.
@@ -19,8 +18,8 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LETTER = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f"
 _PIECES = re.compile(f" ?[{LETTER}]++(?=[ \\n.,;:!?]|\\Z)|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 _WORD = re.compile(f" ?[{LETTER}]+")
-REMEMBERED_PIECES = 300_000
-LONG_PIECE = 100  # longer ones are rarely seen again
+REMEMBERED_PIECES = 500_000  # about 100 MB; then all are forgotten, and common ones soon known again
+LONG_PIECE = 48  # longer ones are rarely seen again
 
 
 class _Characters(dict):
@@ -38,26 +37,25 @@ class _Characters(dict):
 
 
 class TextEncoder(dict):
-    """Maps pieces of text to their ids as little-endian unsigned 32-bit integers."""
+    """Maps pieces of text to their ids as little-endian unsigned 32-bit integers.
+
+    Made for one task, so that the remembered pieces' memory returns when it ends.
+    """
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
-        self._older: dict[str, bytes] = {}  # pieces seen before the last ``REMEMBERED_PIECES``
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True  # such strings in a text are ordinary text
-        self._model, self._characters = self._tokenizer.model, _Characters(self._tokenizer)
+        self._tokenize, self._characters = self._tokenizer.model.tokenize, _Characters(self._tokenizer)
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self._older.get(piece)
-        if ids is None:
-            if _WORD.fullmatch(piece):  # one unit for the model, so that the way there can be short
-                found = [t.id for t in self._model.tokenize(piece.translate(self._characters))]
-            else:
-                found = self._tokenizer.encode(piece, add_special_tokens=False).ids
-            ids = np.array(found, "<u4").tobytes()
+        if _WORD.fullmatch(piece):  # one unit for the model, so that the way there can be short
+            found = [t.id for t in self._tokenize(piece.translate(self._characters))]
+        else:
+            found = self._tokenizer.encode(piece, add_special_tokens=False).ids
+        ids = pack(f"<{len(found)}I", *found)
         if len(piece) <= LONG_PIECE:
             if len(self) >= REMEMBERED_PIECES:
-                self._older = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
@@ -67,12 +65,6 @@ class TextEncoder(dict):
         return b"".join(map(self.__getitem__, _PIECES.findall(text or "")))
 
 
-@lru_cache(maxsize=2)
-def encoder(tokenizer_json: str) -> TextEncoder:
-    """The process's encoder for a tokenizer, kept between tasks."""
-    return TextEncoder(tokenizer_json)
-
-
 def read_tokenizer(path: str) -> str:
     """Text of a tokenizer file, to be sent to the tasks."""
     with open(path, encoding="utf-8") as file:
