@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from carelake.operators import ingest
 from carelake.session import configure
 from carelake.sources.bundles import read_bundle_table
-from carelake.sources.tables import derived_table, location_for, path_exists, read_table, write_parquet
+from carelake.sources.tables import derived_table, location_for, read_table, write_parquet
+from carelake.streaming.batch_table import KeyedTable
 
 
 def bundle_files(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,21 +50,16 @@ def supported_types(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(t,) for t in ingest.SUPPORTED_TYPES], "resource_type string")
 
 
-def append_new_keys(
-    spark: SparkSession, candidates: DataFrame, path: str, key: list[str], partition_by: list[str] | None = None
-) -> DataFrame:
-    """Append the rows of ``candidates`` whose key is not yet in the table at ``path``.
+def append_new_keys(candidates: DataFrame, path: str, key: list[str]) -> DataFrame:
+    """Append the rows of ``candidates`` whose key is not yet in the table at ``path``; returns the whole table.
 
-    Only the key columns of the existing table are read for the anti join.
-    Returns the whole table read back.
+    Of the keys that the table holds, only those are read that the candidates' own may
+    be among (see ``KeyLedger``).
     """
     stamped = candidates.withColumn("load_timestamp", F.current_timestamp())
-    table = spark.read.schema(stamped.schema)
-    new = stamped
-    if path_exists(spark, path):
-        new = stamped.join(table.parquet(path).select(*key), key, "left_anti")
-    new.write.mode("append").partitionBy(*(partition_by or [])).parquet(path)
-    return table.parquet(path)
+    table = KeyedTable(path, stamped.schema, key, order_by=key[:-1])
+    table.insert_new(stamped)
+    return table.read(candidates.sparkSession)
 
 
 # ---- staging ------------------------------------------------------------------
@@ -81,21 +77,15 @@ def stage_bundles(spark: SparkSession, base_dir: str) -> DataFrame:
     write_parquet(ingest.bad_files(log), f"{root}/bad_bundle_report")
     write_parquet(ingest.rejected_entries(entries), f"{root}/rejected_entries")
     write_parquet(ingest.load_totals(entries, supported_types(spark)), f"{root}/load_totals")
-    staged = append_new_keys(
-        spark,
-        ingest.staging_candidates(entries),
-        f"{root}/staging",
-        ["resource_type", "resource_id"],
-        ["resource_type"],
-    )
+    staged = append_new_keys(ingest.staging_candidates(entries), f"{root}/staging", ["resource_type", "resource_id"])
     return staged.select(*ingest.STAGING_COLUMNS)
 
 
 def register_staging_views(spark: SparkSession, staged: DataFrame, prefix: str = "staging_") -> list[str]:
     """One temporary view per supported type over the staging table, e.g. ``staging_claim``.
 
-    Each view is a filter on the partition column, so queries on a view read
-    only that type's files.  Returns the view names.
+    Each view is a filter on the type, by which the table's merged files are ordered, so
+    that queries on a view skip most rows of other types.  Returns the view names.
     """
     names = []
     for resource_type in ingest.SUPPORTED_TYPES:
@@ -131,9 +121,7 @@ def load_organization_bundles(spark: SparkSession, base_dir: str) -> DataFrame:
     entries = _entries(spark, base_dir)
     write_parquet(ingest.id_occurrences(entries), f"{root}/id_occurrences")
     write_parquet(ingest.id_source_files(entries), f"{root}/id_source_files")
-    staged = append_new_keys(
-        spark, ingest.organization_staging(entries), f"{root}/organization_staging", ["resource_id"]
-    )
+    staged = append_new_keys(ingest.organization_staging(entries), f"{root}/organization_staging", ["resource_id"])
     return staged.select("resource_id", "resource", "source_file")
 
 
@@ -143,11 +131,7 @@ def load_practitioner_bundles(spark: SparkSession, base_dir: str) -> DataFrame:
     entries = _entries(spark, base_dir)
     write_parquet(ingest.unique_ids_by_type(entries), f"{root}/unique_ids_by_type")
     staged = append_new_keys(
-        spark,
-        ingest.practitioner_staging(entries),
-        f"{root}/practitioner_staging",
-        ["resource_type", "resource_id"],
-        ["resource_type"],
+        ingest.practitioner_staging(entries), f"{root}/practitioner_staging", ["resource_type", "resource_id"]
     )
     return staged.select("resource_type", "resource_id", "resource", "source_file")
 

@@ -75,11 +75,6 @@ def _file_system(spark: SparkSession, path: str):
     return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    system, found = _file_system(spark, path)
-    return system.exists(found)
-
-
 def new_build(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> str:
     """Write ``df`` as the newest build of the table ``path``; returns the build's folder."""
     build = f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -92,10 +87,40 @@ def write_parquet(df: DataFrame, path: str, partition_by: Iterable[str] = ()) ->
     return df.sparkSession.read.parquet(new_build(df, path, partition_by))
 
 
+def complete_builds(spark: SparkSession, path: str) -> list[str]:
+    """Folders of all complete builds of the table ``path``, which may hold wildcards."""
+    system, done = _file_system(spark, f"{path}/*/_SUCCESS")
+    return [found.getPath().getParent().toString() for found in system.globStatus(done) or []]
+
+
+def write_text_version(spark: SparkSession, path: str, text: str) -> None:
+    """Write ``text`` as the newest version in the folder ``path``; readers see it whole or not at all."""
+    name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    system, hidden = _file_system(spark, f"{path}/.{name}")
+    _, final = _file_system(spark, f"{path}/{name}.json")
+    stream = system.create(hidden, False)
+    stream.write(bytearray(text.encode("utf-8")))
+    stream.close()
+    if not system.rename(hidden, final):
+        raise OSError(f"{final} could not be written")
+
+
+def read_newest_text(spark: SparkSession, path: str) -> str | None:
+    """The newest version that ``write_text_version`` wrote to the folder ``path``, or None."""
+    system, pattern = _file_system(spark, f"{path}/*.json")
+    versions = [found.getPath() for found in system.globStatus(pattern) or []]
+    if not versions:
+        return None
+    stream = system.open(max(versions, key=lambda found: found.getName()))
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def read_newest(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete build of the table ``path``."""
-    system, done = _file_system(spark, f"{path}/*/_SUCCESS")
-    builds = [found.getPath().getParent().toString() for found in system.globStatus(done) or []]
+    builds = complete_builds(spark, path)
     if not builds:
         raise FileNotFoundError(f"{path} has no complete build")
     return spark.read.parquet(max(builds))
