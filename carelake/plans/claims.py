@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import reports, warehouse
+from carelake.plans.warehouse_versions import ClaimsWarehouse
 from carelake.session import configure
-from carelake.sources.tables import derived_table, location_for, new_build, read_table, write_parquet
+from carelake.sources.tables import derived_table, location_for, read_table, write_parquet
 
 WAREHOUSE_INPUTS = ("claims", "organizations", "claim_items", "encounters", "conditions")
 
 
-def _inputs(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+def warehouse_inputs(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     configure(spark)
     return {name: read_table(spark, base_dir, name) for name in WAREHOUSE_INPUTS}
 
@@ -36,31 +37,26 @@ def fact_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The written fact table for ``base_dir``, rebuilt when an input table has changed."""
     path = f"{warehouse_location(spark, base_dir)}/fact_claim_item"
     return derived_table(
-        spark, base_dir, WAREHOUSE_INPUTS, path, lambda: _build_fact(_inputs(spark, base_dir))
+        spark, base_dir, WAREHOUSE_INPUTS, path, lambda: _build_fact(warehouse_inputs(spark, base_dir))
     )
 
 
+def claims_warehouse(spark: SparkSession, base_dir: str) -> ClaimsWarehouse:
+    """The published warehouse of the tables in ``base_dir``."""
+    return ClaimsWarehouse(spark, warehouse_location(spark, base_dir))
+
+
 def build_claims_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rebuild the star schema (four dimensions and the fact) and return the fact.
+    """Rebuild the star schema (four dimensions and the fact), publish it in one step and return the fact."""
+    return claims_warehouse(spark, base_dir).build(warehouse_inputs(spark, base_dir))
+
+
+def refresh_claims_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bring the published star schema up to date, joining only the claims that changed.
 
-    Every table is written to a new folder first.  Then the names in the
-    ``claims_warehouse`` schema are pointed at the new folders, as external tables.
+    Returns the fact with a column ``change`` ('new', 'changed' or 'same', by claim).
     """
-    t = _inputs(spark, base_dir)
-    root = warehouse_location(spark, base_dir)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS claims_warehouse LOCATION '{root}/_schema'")
-    tables = {
-        "dim_organizations": warehouse.dim_organizations(t["organizations"]),
-        "dim_diagnosis": warehouse.dim_diagnosis(t["claims"]),
-        "dim_item_code": warehouse.dim_item_code(t["claim_items"]),
-        "dim_encounter": warehouse.dim_encounter(t["encounters"]),
-        "fact_claim_item": _build_fact(t),
-    }
-    builds = {name: new_build(df, f"{root}/{name}") for name, df in tables.items()}
-    for name, folder in builds.items():
-        spark.sql(f"DROP TABLE IF EXISTS claims_warehouse.{name}")
-        spark.catalog.createTable(f"claims_warehouse.{name}", path=folder, source="parquet")
-    return spark.read.parquet(builds["fact_claim_item"])
+    return claims_warehouse(spark, base_dir).refresh(warehouse_inputs(spark, base_dir))
 
 
 def _dimension(spark: SparkSession, base_dir: str, name: str, df: DataFrame) -> DataFrame:
@@ -69,7 +65,7 @@ def _dimension(spark: SparkSession, base_dir: str, name: str, df: DataFrame) ->
 
 def broken_references(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ids that claims and claim lines refer to but no table holds."""
-    t = _inputs(spark, base_dir)
+    t = warehouse_inputs(spark, base_dir)
     return warehouse.broken_references(
         t["claims"], t["claim_items"], t["organizations"], t["conditions"], t["encounters"]
     )
@@ -77,39 +73,39 @@ def broken_references(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def provider_cost_trends(spark: SparkSession, base_dir: str) -> DataFrame:
     """Average claim cost per provider and month, beside the month before and all providers."""
-    return reports.provider_cost_trends(_inputs(spark, base_dir)["claims"])
+    return reports.provider_cost_trends(warehouse_inputs(spark, base_dir)["claims"])
 
 
 # ---- unnests, lookups and listings ------------------------------------------
 
 
 def claim_diagnoses(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse.claim_diagnoses(_inputs(spark, base_dir)["claims"])
+    return warehouse.claim_diagnoses(warehouse_inputs(spark, base_dir)["claims"])
 
 
 def claim_insurances(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse.claim_insurances(_inputs(spark, base_dir)["claims"])
+    return warehouse.claim_insurances(warehouse_inputs(spark, base_dir)["claims"])
 
 
 def claim_conditions(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = _inputs(spark, base_dir)
+    t = warehouse_inputs(spark, base_dir)
     return warehouse.claim_conditions(t["claims"], t["conditions"])
 
 
 def claim_condition_codings(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = _inputs(spark, base_dir)
+    t = warehouse_inputs(spark, base_dir)
     return warehouse.claim_condition_codings(t["claims"], t["conditions"])
 
 
 def claim_item_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = _inputs(spark, base_dir)
+    t = warehouse_inputs(spark, base_dir)
     return warehouse.claim_item_lookup(
         t["claims"], t["organizations"], t["claim_items"], t["encounters"]
     )
 
 
 def claim_item_detail(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = _inputs(spark, base_dir)
+    t = warehouse_inputs(spark, base_dir)
     return warehouse.claim_item_detail(
         t["claims"], t["organizations"], t["claim_items"], t["encounters"], t["conditions"]
     )
@@ -133,27 +129,27 @@ def claims_without_diagnosis(
 
 
 def dim_organizations(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = _inputs(spark, base_dir)
+    t = warehouse_inputs(spark, base_dir)
     return _dimension(spark, base_dir, "dim_organizations", warehouse.dim_organizations(t["organizations"]))
 
 
 def dim_diagnosis(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = _inputs(spark, base_dir)
+    t = warehouse_inputs(spark, base_dir)
     return _dimension(spark, base_dir, "dim_diagnosis", warehouse.dim_diagnosis(t["claims"]))
 
 
 def dim_item_code(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = _inputs(spark, base_dir)
+    t = warehouse_inputs(spark, base_dir)
     return _dimension(spark, base_dir, "dim_item_code", warehouse.dim_item_code(t["claim_items"]))
 
 
 def dim_encounter(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = _inputs(spark, base_dir)
+    t = warehouse_inputs(spark, base_dir)
     return _dimension(spark, base_dir, "dim_encounter", warehouse.dim_encounter(t["encounters"]))
 
 
 def fact_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = _inputs(spark, base_dir)
+    t = warehouse_inputs(spark, base_dir)
     return warehouse.fact_reconciliation(
         fact_table(spark, base_dir),
         warehouse.dim_organizations(t["organizations"]),
@@ -202,4 +198,4 @@ def approx_patients_by_organization(spark: SparkSession, base_dir: str) -> DataF
 
 
 def approx_claim_value_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.approx_claim_value_quantiles(_inputs(spark, base_dir)["claims"])
+    return reports.approx_claim_value_quantiles(warehouse_inputs(spark, base_dir)["claims"])
