@@ -1,10 +1,11 @@
 """Curation: staged FHIR resources -> flat, typed tables.
 
 The input is a staged-resource table ``(resource_type, resource_id, resource,
-staging_id, load_timestamp)``.  ``staged_of_type`` keeps, per key, the row
+staging_id, load_timestamp)``.  ``parsed_resources`` keeps, per key, the row
 with the lowest ``staging_id`` (a grouped ``min_by``: partial aggregation
 before the shuffle, so a key staged many times sends one record per task),
 parses its text once into a VARIANT and drops rows that are not valid JSON.
+Written once, its result serves every operator here.
 
 Each ``curate_*`` operator is then a projection over the variant, with
 ``posexplode`` where one resource yields many rows (claim lines, EOB items,
@@ -33,24 +34,32 @@ from carelake.functions.variants import (
 STAGED_KEY = ("resource_type", "resource_id")
 
 
-def staged_of_type(staged: DataFrame, resource_type: str, order_by: str = "staging_id") -> DataFrame:
-    """One parsed row per key of ``resource_type``: ``resource_id, v, load_timestamp``.
+def parsed_resources(staged: DataFrame, order_by: str = "staging_id") -> DataFrame:
+    """One parsed row per key: ``resource_type, resource_id, v, load_timestamp``.
 
     The row with the lowest ``order_by`` wins; a winner whose text is not valid
     JSON is skipped.
     """
-    picked = (
-        staged.where(F.col("resource_type") == F.lit(resource_type))
-        .groupBy(*STAGED_KEY)
-        .agg(
-            F.min_by(F.struct("resource", "load_timestamp"), F.col(order_by)).alias("_w"),
-        )
+    picked = staged.groupBy(*STAGED_KEY).agg(
+        F.min_by(F.struct("resource", "load_timestamp"), F.col(order_by)).alias("_w"),
     )
-    return picked.select(
-        "resource_id",
-        json_document(F.col("_w.resource")).alias("v"),
-        F.col("_w.load_timestamp").alias("load_timestamp"),
-    ).where(F.col("v").isNotNull())
+    return parse_unique(picked.select(*STAGED_KEY, "_w.resource", "_w.load_timestamp"))
+
+
+def parse_unique(resources: DataFrame) -> DataFrame:
+    """As ``parsed_resources``, for a table that has one row per key already."""
+    parsed = resources.select(*STAGED_KEY, json_document(F.col("resource")).alias("v"), "load_timestamp")
+    return parsed.where(F.col("v").isNotNull())
+
+
+def staged_of_type(staged: DataFrame, resource_type: str, order_by: str = "staging_id") -> DataFrame:
+    """The parsed resources of one type: ``resource_id, v, load_timestamp``.
+
+    ``staged`` is a staged-resource table or already the result of ``parsed_resources``.
+    """
+    of_type = staged.where(F.col("resource_type") == F.lit(resource_type))
+    parsed = of_type if "v" in staged.columns else parsed_resources(of_type, order_by)
+    return parsed.select("resource_id", "v", "load_timestamp")
 
 
 # ---- warehouse inputs --------------------------------------------------------

@@ -1,6 +1,7 @@
 """Curation jobs: ``job(spark, base_dir) -> DataFrame``.
 
-``base_dir`` holds ``fhir_resources``, the staged-resource table.  Each job
+``base_dir`` holds ``fhir_resources``, the staged-resource table, which is deduplicated
+and parsed once for all jobs.  Each job
 writes a new build of its curated table under the output root and returns the
 written table, so downstream jobs read compact, typed Parquet instead of
 re-parsing JSON.  ``resources_to_top_organizations`` runs the whole claims
@@ -13,23 +14,34 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carelake.operators import curate, encounters, reports, warehouse
 from carelake.plans import ingest
 from carelake.session import configure
-from carelake.sources.tables import location_for, read_table, write_parquet
-
-
-def staged_resources(spark: SparkSession, base_dir: str) -> DataFrame:
-    configure(spark)
-    return read_table(spark, base_dir, "fhir_resources")
+from carelake.sources.tables import derived_table, location_for, read_table, write_parquet
 
 
 def curated_location(spark: SparkSession, base_dir: str) -> str:
     return location_for(spark, "curated", base_dir)
 
 
+def staged_resources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first copy of each staged resource, parsed, in a folder per type.
+
+    Written once for each state of the input; no job after it sorts or shuffles
+    whole resources.
+    """
+    configure(spark)
+    return derived_table(
+        spark,
+        base_dir,
+        ["fhir_resources"],
+        f"{curated_location(spark, base_dir)}/resources",
+        lambda: curate.parsed_resources(read_table(spark, base_dir, "fhir_resources")),
+        ["resource_type"],
+    )
+
+
 def _curate(
     spark: SparkSession, base_dir: str, name: str, op: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
@@ -118,7 +130,7 @@ def bundles_to_encounter_star(spark: SparkSession, base_dir: str) -> DataFrame:
     are written, each as a new build that takes the place of the earlier one.
     """
     root = location_for(spark, "encounter_star", base_dir)
-    staged = ingest.stage_bundles(spark, base_dir).withColumn("staging_id", F.lit(0))  # one row per key already
+    staged = write_parquet(curate.parse_unique(ingest.stage_bundles(spark, base_dir)), f"{root}/resources", ["resource_type"])
     patients = write_parquet(encounters.dim_patient(staged), f"{root}/dim_patient")
     providers = write_parquet(encounters.dim_provider(staged), f"{root}/dim_provider")
     write_parquet(curate.curate_encounters(staged), f"{root}/dim_encounter")

@@ -13,13 +13,13 @@ one.
 from __future__ import annotations
 
 import hashlib
+import re
 import tempfile
 import time
 import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 OUTPUT_DIR_SETTING = "carelake.output.dir"
 
@@ -128,14 +128,23 @@ def read_newest(spark: SparkSession, path: str) -> DataFrame:
 
 def input_state(spark: SparkSession, base_dir: str, names: Iterable[str]) -> str:
     """Digest of the files of input tables: their paths, lengths and modification times."""
-    paths = [f"{base_dir.rstrip('/')}/{name}.parquet" for name in names]
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
-    return str(tuple(files.agg(F.count(F.lit(1)), F.sum(each)).first()))
+    digest, folders = hashlib.sha1(), [f"{base_dir.rstrip('/')}/{name}.parquet" for name in names]
+    while folders:
+        system, path = _file_system(spark, folders.pop())
+        # One call per folder, however many files it holds.
+        listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(system.listStatus(path))
+        digest.update(re.sub(r"access_time=[0-9]+", "", listing).encode("utf-8"))
+        folders += re.findall(r"path=([^;]*); isDirectory=true", listing)
+    return digest.hexdigest()
 
 
 def derived_table(
-    spark: SparkSession, base_dir: str, inputs: Iterable[str], path: str, build: Callable[[], DataFrame]
+    spark: SparkSession,
+    base_dir: str,
+    inputs: Iterable[str],
+    path: str,
+    build: Callable[[], DataFrame],
+    partition_by: Iterable[str] = (),
 ) -> DataFrame:
     """The table ``path``, built anew whenever a file of its input tables has changed.
 
@@ -143,5 +152,5 @@ def derived_table(
     """
     key, state = (spark.sparkContext.applicationId, path), input_state(spark, base_dir, inputs)
     if _builds.get(key, ("", ""))[0] != state:
-        _builds[key] = (state, new_build(build(), path))
+        _builds[key] = (state, new_build(build(), path, partition_by))
     return spark.read.parquet(_builds[key][1])
