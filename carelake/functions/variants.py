@@ -32,6 +32,18 @@ def json_document(text: Column) -> Column:
     return F.when(F.try_variant_get(both, "$[1]", "string") == mark, F.try_variant_get(both, "$[0]", "variant"))
 
 
+def large_document_list(text: Column, name: str) -> tuple[Column, Column]:
+    """Whether ``text`` is exactly one JSON document, and its list ``name`` as variants, else NULL.
+
+    For documents that are too large for one variant: the elements are parsed one by one.
+    """
+    mark = F.md5(text)
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "array<string>")
+    is_one = F.coalesce(F.try_element_at(both, F.lit(2)) == mark, F.lit(False))
+    elements = F.from_json(F.try_element_at(both, F.lit(1)), f"{name} array<variant>")[name]
+    return is_one, F.when(is_one, elements)
+
+
 def is_object(v: Column) -> Column:
     """True for a JSON object, false for anything else and NULL."""
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
@@ -52,6 +64,11 @@ def present(v: Column) -> Column:
     return v.isNotNull() & ~F.is_variant_null(v)
 
 
+def is_empty(v: Column) -> Column:
+    """True when a variant node is absent, null, ``[]``, ``{}`` or an empty text."""
+    return ~present(v) | F.to_json(v).isin("[]", "{}", '""')
+
+
 def first_or_self(v: Column, path: str) -> Column:
     """A field that may be an object or a list: the list's first element, else the object."""
     return F.coalesce(node(v, f"{path}[0]"), node(v, path))

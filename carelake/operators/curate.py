@@ -26,6 +26,7 @@ from carelake.functions.variants import (
     first_or_self,
     get,
     is_bad_number,
+    is_empty,
     json_document,
     node,
     present,
@@ -266,7 +267,7 @@ def accepted_items(with_reason: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     category = first_or_self(it, "$.category")
     product = first_or_self(it, "$.productOrService")
     place = first_or_self(it, "$.location")
-    location = F.when(present(place), place).otherwise(first_or_self(it, "$.locationCodeableConcept"))
+    location = F.when(~is_empty(node(it, "$.location")), place).otherwise(first_or_self(it, "$.locationCodeableConcept"))
     quantity = node(it, "$.quantity")
     has_quantity = present(quantity)
     net = node(it, "$.net")

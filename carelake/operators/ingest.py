@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from carelake.functions.variants import is_object, json_document, node
+from carelake.functions.variants import is_object, json_document, large_document_list, node
 
 # The resource types the staging table accepts, compared exactly.
 SUPPORTED_TYPES = (
@@ -56,6 +56,8 @@ BUNDLE_FILE_SCHEMA = StructType(
     ]
 )
 
+LARGE_BODY = 100_000_000  # bytes; a variant holds 128 MiB at most, and its keys come on top of the text
+
 STAGING_COLUMNS = ("resource_type", "resource_id", "resource", "source_file", "load_timestamp")
 
 
@@ -77,16 +79,19 @@ def parse_bundles(files: DataFrame) -> DataFrame:
     list of a good file's entries as variants.
     """
     body = F.col("body")
+    is_large = F.octet_length(body) > LARGE_BODY
+    large_is_one, large_entries = large_document_list(body, "entry")
     parsed = json_files(files).select(
         "file_name",
         "arrived_at",
         (body.isNull() | ~body.rlike(r"^\s*\S")).alias("_blank"),
-        json_document(body).alias("_v"),
+        F.when(~is_large, json_document(body)).alias("_v"),
+        F.when(is_large, F.struct(large_is_one.alias("is_one"), large_entries.alias("entry"))).alias("_large"),
     )
-    entries = parsed.withColumn("entry", F.try_variant_get("_v", "$.entry", "array<variant>"))
+    entries = parsed.withColumn("entry", F.coalesce("_large.entry", F.try_variant_get("_v", "$.entry", "array<variant>")))
     reason = (
         F.when(F.col("_blank"), F.lit("empty"))
-        .when(F.col("_v").isNull(), F.lit("malformed"))
+        .when(F.col("_v").isNull() & ~F.coalesce("_large.is_one", F.lit(False)), F.lit("malformed"))
         .when(F.col("entry").isNull(), F.lit("no_entry"))
     )
     return entries.select("file_name", "arrived_at", reason.alias("reason"), "entry")

@@ -11,6 +11,7 @@ from carelake.operators import curate, ingest
 from carelake.plans import claims, panel
 from carelake.plans import ingest as ingest_jobs
 from carelake.sources.tables import read_newest, write_parquet
+from table_compare import assert_same_multiset, rows_of_spark
 
 NOON = dt.datetime(2024, 1, 1, 12)
 FILES = "file_name string, arrived_at timestamp, body string"
@@ -78,13 +79,17 @@ BODIES = {
 }
 
 
-def test_only_one_whole_json_document_is_a_good_file(spark):
+@pytest.mark.parametrize("large_body", [ingest.LARGE_BODY, 0])
+def test_only_one_whole_json_document_is_a_good_file(spark, monkeypatch, large_body):
+    monkeypatch.setattr(ingest, "LARGE_BODY", large_body)
     files = spark.createDataFrame([(f"{n}.json", NOON, b) for n, (b, _) in BODIES.items()], FILES)
     got = {r.file_name[:-5]: r.reason for r in ingest.parse_bundles(files).collect()}
     assert got == {n: reason for n, (_, reason) in BODIES.items()}
 
 
-def test_text_that_holds_json_is_no_resource(spark):
+@pytest.mark.parametrize("large_body", [ingest.LARGE_BODY, 0])
+def test_text_that_holds_json_is_no_resource(spark, monkeypatch, large_body):
+    monkeypatch.setattr(ingest, "LARGE_BODY", large_body)
     patient = {"resourceType": "Patient", "id": "1"}
     entries = [{"resource": patient}, {"resource": json.dumps(patient)}, json.dumps({"resource": patient}), {"resource": {}},
                {"resource": None}, {"resource": {**patient, "id": 5}}, {"resource": {**patient, "resourceType": "Basic"}}]
@@ -94,6 +99,13 @@ def test_text_that_holds_json_is_no_resource(spark):
     assert reasons == [None, "no_resource", "no_resource", "no_type", "no_resource", "no_id", "unsupported_type"]
 
 
+def test_large_bodies_give_the_same_log(spark, data_root, monkeypatch):
+    files = ingest_jobs.bundle_files(spark, str(data_root / "odd"))
+    usual = rows_of_spark(ingest.ingest_log(ingest.parse_bundles(files)))
+    monkeypatch.setattr(ingest, "LARGE_BODY", 5_000)
+    assert_same_multiset(rows_of_spark(ingest.ingest_log(ingest.parse_bundles(files))), usual)
+
+
 def test_staged_text_with_more_after_the_document_is_skipped(spark):
     texts = ['{"id": "1"}', '{"id": "2"} trailing', '{"id": "3", "id": "4"}']
     rows = [("Organization", str(i), t, i, NOON) for i, t in enumerate(texts)]

@@ -107,6 +107,15 @@ def codings(concept):
     return tuple((text(c.get("system")), text(c.get("code")), text(c.get("display"))) for c in items)
 
 
+def first_coding(concept):
+    return (codings(concept) or ((None, None, None),))[0]
+
+
+def listed(v, name):
+    found = field(v, name)
+    return found if isinstance(found, list) else []
+
+
 def _canonical(v):
     """JSON text with sorted keys and no spaces, so equal values compare equal."""
     return json.dumps(v, sort_keys=True, separators=(",", ":"))
@@ -219,17 +228,29 @@ def expected_eob_items(rows):
                 net_value, currency = number(field(total, "value")), text(field(total, "currency"))
             q = None if quantity is None else (number(field(quantity, "value")) or 0.0)
             p = None if quantity is None else (number(field(quantity, "unitPrice")) or 0.0)
+            place = first_or_self(field(item, "location") or field(item, "locationCodeableConcept"))
             accepted[
                 (
                     eob_id,
                     pos,
                     whole(first_or_self(field(item, "sequence"))),
-                    codings(product)[0][1] if codings(product) else None,
+                    whole(first_or_self(field(item, "diagnosisSequence"))),
+                    *first_coding(first_or_self(field(item, "category"))),
+                    *first_coding(product),
+                    text(field(product, "text")),
+                    instant(field(item, "servicedPeriod", "start")),
+                    instant(field(item, "servicedPeriod", "end")),
+                    *first_coding(place),
                     _first_encounter(item),
                     q,
                     p,
                     None if net_value is None else round(net_value, 6),
                     currency,
+                    tuple(
+                        (*first_coding(field(a, "category"))[1:], number(field(a, "amount", "value")), text(field(a, "amount", "currency")))
+                        for a in listed(item, "adjudication")
+                    ),
+                    tuple((number(field(a, "value")) or None, text(field(a, "currency"))) for a in listed(item, "amount")),
                 )
             ] += 1
     return accepted, rejected
@@ -254,10 +275,8 @@ def test_observations_match_python_reading(staged):
 def test_eob_items_and_rejects_match_python_reading(staged):
     df, rows = staged
     accepted, rejected = expected_eob_items(rows)
-    items = curate.curate_eob_items(df).select(
-        "eob_id", "item_position", "sequence", "product_code", "encounter",
-        "quantity", "unit_price", "net_value", "net_currency",
-    )
+    items = curate.curate_eob_items(df).drop("load_timestamp")
+    assert len(items.columns) == 23
     assert_same_multiset(rows_of_spark(items), accepted)
     assert_same_multiset(rows_of_spark(curate.eob_item_rejects(df)), rejected)
 
@@ -271,15 +290,72 @@ def test_items_and_rejects_partition_every_item(staged):
     assert both.count() == both.distinct().count()
 
 
-def test_coverage_count_matches_contained_coverages(staged):
-    df, rows = staged
-    expected = Counter()
+# Made-up places of an item, and the display that counts.
+PLACES = [
+    ({"location": [], "locationCodeableConcept": {"coding": [{"display": "ward"}]}}, "ward"),
+    ({"location": {}, "locationCodeableConcept": {"coding": [{"display": "ward"}]}}, "ward"),
+    ({"location": None, "locationCodeableConcept": [{"coding": [{"display": "ward"}]}]}, "ward"),
+    ({"location": {"coding": [{"display": "home"}]}, "locationCodeableConcept": {"coding": [{"display": "ward"}]}}, "home"),
+    ({"location": {"text": "home"}, "locationCodeableConcept": {"coding": [{"display": "ward"}]}}, None),
+    ({}, None),
+]
+
+
+def test_an_empty_location_gives_way_to_the_concept(spark):
+    eob = json.dumps({"id": "e", "item": [place for place, _ in PLACES]})
+    schema = "resource_type string, resource_id string, resource string, staging_id long, load_timestamp timestamp"
+    df = spark.createDataFrame([("ExplanationOfBenefit", "e", eob, 1, None)], schema)
+    got = {r.item_position: r.location_display for r in curate.curate_eob_items(df).collect()}
+    assert got == {i: shown for i, (_, shown) in enumerate(PLACES)}
+
+
+def expected_coverages(rows):
+    """Contained coverages and, for every EOB, how many it has."""
+    found, counts = Counter(), Counter()
     for v in winners(rows, "ExplanationOfBenefit"):
-        contained = field(v, "contained")
-        n = sum(1 for c in contained if field(c, "resourceType") == "Coverage") if isinstance(contained, list) else 0
-        expected[text(field(v, "id"))] += n
-    counts = {r[0]: r[1] for r in curate.coverage_count(df).collect()}
-    assert sum(counts.values()) == sum(expected.values())
+        eob_id = text(field(v, "id"))
+        flags = {}
+        for entry in listed(v, "insurance"):
+            reference = text(field(entry, "coverage", "reference"))
+            flags[reference and reference.lstrip("#")] = field(entry, "focal")
+        coverages = [(i, c) for i, c in enumerate(listed(v, "contained")) if field(c, "resourceType") == "Coverage"]
+        counts[eob_id, len(coverages)] += 1
+        for position, c in coverages:
+            own_id, kind = text(field(c, "id")), first_or_self(field(c, "type"))
+            identifiers = tuple((text(field(i, "system")), text(field(i, "value"))) for i in listed(c, "identifier"))
+            found[
+                (
+                    eob_id,
+                    position,
+                    own_id or f"{eob_id}-coverage",
+                    text(field(c, "status")),
+                    *(first_coding(kind)[i] for i in (1, 0)),
+                    first_coding(kind)[2] or text(field(kind, "text")),
+                    codings(kind),
+                    identifiers[0][1] if identifiers else None,
+                    identifiers[0][0] if identifiers else None,
+                    identifiers,
+                    text(field(c, "beneficiary", "reference")),
+                    text(field(c, "payor", 0, "display")),
+                    text(field(c, "subscriber", "reference")),
+                    instant(field(c, "period", "start")),
+                    instant(field(c, "period", "end")),
+                    flags.get(own_id) if own_id else None,
+                )
+            ] += 1
+    return found, counts
+
+
+def test_coverages_match_python_reading(staged):
+    df, rows = staged
+    found, counts = expected_coverages(rows)
+    assert_same_multiset(rows_of_spark(curate.curate_eob_coverage(df).drop("load_timestamp")), found)
+    got = curate.coverage_count(df)
+    assert_same_multiset(rows_of_spark(got), counts)
+    sizes = [n for (_, n), times in counts.items() for _ in range(times)]
+    stats = (len(sizes), sum(sizes), min(sizes), max(sizes), round(sum(sizes) / len(sizes), 6))
+    assert_same_multiset(rows_of_spark(curate.coverage_stats(got)), Counter([stats]))
+    assert tuple(curate.coverage_stats(got.limit(0)).first()) == (0, 0, 0, 0, 0.0)
 
 
 def _cents(x):
