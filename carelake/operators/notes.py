@@ -47,6 +47,10 @@ CREATININE_PATTERN = r"(?i)(?<![A-Za-z0-9_])(?:creatinine|cr)\s*[:=]?\s*([0-9]+(
 # Lower eGFR bound of each CKD stage, highest first; below the last bound is stage 5.
 CKD_STAGE_BOUNDS = (("1", 90), ("2", 60), ("3a", 45), ("3b", 30), ("4", 15))
 
+# Words that negate what follows them in a sentence, and words that end this.
+NEGATIONS = ("no", "not", "without", "denies", "denied")
+NEGATION_ENDS = ("but", "however", "except")
+
 TOKEN_SEPARATOR = "[^a-z0-9]+"
 
 
@@ -172,3 +176,37 @@ def latest_stages(features: DataFrame, dates: DataFrame) -> DataFrame:
         F.max(F.struct("written_at", "note_id", "ckd_stage", "egfr")).alias("n")
     )
     return latest.select("patient_uuid", "n.ckd_stage", "n.egfr", "n.note_id", "n.written_at")
+
+
+def note_findings(notes: DataFrame) -> DataFrame:
+    """``note_id, term, affirmed, negated``: mentions of each CKD term and symptom, told apart by negation.
+
+    A sentence is cut before every word that negates or ends a negation.  What such a
+    part mentions is negated if it begins with a negation, as the nearest word of either
+    kind decides.  Terms match whole words in one sentence.
+    """
+
+    def any_of(words: Sequence[str]) -> str:
+        return f" (?:{'|'.join(words)})(?: |$)"
+
+    words = F.transform(
+        F.split("note_text", r"(?<=[.!?])\s+"),
+        lambda s: F.concat(F.lit(" "), F.array_join(F.regexp_extract_all(F.lower(s), F.lit(r"([\p{L}\p{N}]+)")), " ")),
+    )
+    parts = F.flatten(F.transform(words, lambda s: F.split(s, f"(?={any_of(NEGATIONS + NEGATION_ENDS)})")))
+    told_apart = distinct_notes(notes).select("note_id", parts.alias("parts")).select(
+        "note_id",
+        F.array_join(F.filter("parts", lambda p: ~p.rlike("^" + any_of(NEGATIONS))), " |").alias("plain"),
+        F.array_join(F.filter("parts", lambda p: p.rlike("^" + any_of(NEGATIONS))), " |").alias("denied"),
+    )
+
+    def count(text: str, term: str) -> Column:
+        return F.regexp_count(text, F.lit(f"(?<= ){term}(?= |$)")).cast("long")
+
+    found = F.array(
+        *(
+            F.struct(F.lit(t).alias("term"), count("plain", t).alias("affirmed"), count("denied", t).alias("negated"))
+            for t in CKD_TERMS + CKD_SYMPTOMS
+        )
+    )
+    return told_apart.select("note_id", F.inline(found)).where("affirmed + negated > 0")

@@ -138,3 +138,18 @@ def bundles_to_encounter_star(spark: SparkSession, base_dir: str) -> DataFrame:
     diagnoses = encounters.encounter_diagnoses(claims, items, curate.curate_conditions(staged))
     diagnoses = write_parquet(diagnoses, f"{root}/dim_diagnosis")
     return write_parquet(encounters.fact_encounter(staged, patients, providers, diagnoses), f"{root}/fact_encounter")
+
+
+def provider_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Activity, stays and readmissions per provider, from the bundle files."""
+    return encounters.provider_scorecard(bundles_to_encounter_star(spark, base_dir))
+
+
+def encounters_as_known(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encounters with the patient and provider data that were on file when they were loaded."""
+    return encounters.encounters_as_known(ingest.resource_history(spark, base_dir))
+
+
+def condition_prevalence(spark: SparkSession, base_dir: str, on_day: str = "2023-12-31") -> DataFrame:
+    """Share of patients with each condition by gender and age group."""
+    return encounters.condition_prevalence(staged_resources(spark, base_dir), on_day)

@@ -32,6 +32,11 @@ def clean_notes(spark: SparkSession, base_dir: str) -> DataFrame:
     return notes.clean_notes(clinical_notes(spark, base_dir), notes.default_stop_words())
 
 
+def note_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Affirmed and negated mentions of kidney-disease terms and symptoms per note."""
+    return notes.note_findings(clinical_notes(spark, base_dir))
+
+
 def note_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the features (Parquet, plus CSV with and without text) and return them."""
     root = notes_location(spark, base_dir)
