@@ -33,6 +33,7 @@ from carelake.functions.variants import (
 )
 
 STAGED_KEY = ("resource_type", "resource_id")
+PAYMENT = "decimal(28,6)"  # exact sums, in whatever order they are added up
 
 
 def parsed_resources(staged: DataFrame, order_by: str = "staging_id") -> DataFrame:
@@ -448,3 +449,37 @@ def eob_item_totals(staged: DataFrame) -> DataFrame:
         F.count("net_value").alias("priced_items"),
         money_total(F.col("net_value")).alias("total_net"),
     )
+
+
+def eob_payments(staged: DataFrame) -> DataFrame:
+    """One row per accepted EOB item and currency: what was submitted, paid as benefit and as copay.
+
+    Columns: ``payor`` (see ``eob_payor``), ``month`` (first day of the EOB's UTC month of creation),
+    ``created``, ``currency``, the three sums and ``unpaid`` (1 if something was submitted but
+    no benefit paid).  Only adjudications with a value count.
+    """
+    v = F.col("v")
+    parsed = staged_of_type(staged, "ExplanationOfBenefit")
+    parsed = parsed.withColumns({"payor": eob_payor(v), "created": iso_timestamp(get(v, "$.created"))})
+    items = _items(parsed, "eob_id", "payor", "created").withColumn("reason", _reject_reason(F.col("it")))
+    paid = accepted_items(items, keep=("payor", "created")).select(
+        "eob_id", "item_position", "payor", "created", F.explode("adjudication").alias("a")
+    )
+    value, code = F.col("a.value"), F.col("a.code")
+
+    def total(name: str) -> Column:
+        return F.sum(F.when(code == name, value.cast(PAYMENT))).alias(name)
+
+    def some(name: str) -> Column:
+        return F.coalesce(F.max((code == name) & (value > 0)), F.lit(False))
+
+    by_item = paid.where(value.isNotNull()).groupBy("eob_id", "item_position", "payor", "created", F.col("a.currency").alias("currency"))
+    return by_item.agg(
+        *map(total, ("submitted", "benefit", "copay")), (some("submitted") & ~some("benefit")).cast("long").alias("unpaid")
+    ).withColumn("month", F.trunc("created", "month"))
+
+
+def payment_totals(payments: DataFrame) -> DataFrame:
+    """Sums of ``eob_payments`` per payor, month and currency."""
+    sums = [F.coalesce(F.sum(name), F.lit(0)).cast(PAYMENT).alias(name) for name in ("submitted", "benefit", "copay")]
+    return payments.groupBy("payor", "month", "currency").agg(*sums, F.sum("unpaid").alias("unpaid"))
