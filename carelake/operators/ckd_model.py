@@ -20,7 +20,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import IDF, HashingTF, Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 from carelake.operators import notes as note_ops
 
 HELD_OUT_MODULUS = 5
+FOLDS = 5
+CALIBRATION_RANGES = 10
 
 
 @dataclass(frozen=True)
@@ -115,3 +117,53 @@ def balanced_accuracy(scored: DataFrame, labels: DataFrame) -> DataFrame:
         _recall(True).alias("recall_true"),
         _recall(False).alias("recall_false"),
     ).withColumn("balanced_accuracy", (F.col("recall_true") + F.col("recall_false")) / 2.0)
+
+
+def fold_of(patient: Column, note_id: Column) -> Column:
+    """Fold of a note, the same for all notes of one patient."""
+    return F.pmod(F.xxhash64(F.coalesce(patient, note_id.cast("string"))), F.lit(FOLDS)).cast("int")
+
+
+def _log_odds(scored: DataFrame) -> DataFrame:
+    p = F.least(F.greatest("probability", F.lit(1e-6)), F.lit(1 - 1e-6))
+    return VectorAssembler(inputCols=["log_odds"], outputCol="evidence").transform(scored.withColumn("log_odds", F.log(p / (1 - p))))
+
+
+def calibrated(scored: DataFrame, known: DataFrame) -> DataFrame:
+    """``scored`` with probabilities that fit the labels of ``known``, notes that the model was not fitted on.
+
+    A logistic curve maps the model's log-odds to the chance of a true label.
+    """
+    curve = LogisticRegression(featuresCol="evidence", labelCol="label", probabilityCol="fitted", rawPredictionCol="raw").fit(_log_odds(known))
+    return curve.transform(_log_odds(scored)).select("note_id", vector_to_array("fitted")[1].alias("probability"))
+
+
+def separation(scored: DataFrame) -> float:
+    """Mean recall of both classes when the ``label`` share of notes with the highest probabilities is predicted true."""
+    share = scored.agg(F.avg("label")).first()[0]
+    cut = scored.approxQuantile("probability", [1 - share], 0.001)[0]
+    hit = F.when(F.col("label") == 1, F.col("probability") >= cut).otherwise(F.col("probability") < cut)
+    found = scored.groupBy("label").agg(F.avg(hit.cast("double")).alias("recall")).agg(F.avg("recall"))
+    return found.first()[0]
+
+
+def cross_validation_report(result: DataFrame) -> DataFrame:
+    """Balanced accuracy and calibration error per fold, and over all notes (``fold`` null).
+
+    The calibration error is the mean gap between probability and share of true labels
+    in ``CALIBRATION_RANGES`` ranges of probability, weighted by notes.
+    """
+    actual = F.col("ckd").cast("double")
+    ranged = result.withColumn("range", F.least(F.floor(F.col("probability") * CALIBRATION_RANGES), F.lit(CALIBRATION_RANGES - 1)))
+    every = ranged.unionByName(ranged.withColumn("fold", F.lit(None).cast("int")))
+    gaps = every.groupBy("fold", "range").agg(
+        F.count(F.lit(1)).alias("n"), F.abs(F.avg("probability") - F.avg(actual)).alias("gap"),
+        F.count_if("ckd").alias("true"), F.count_if(F.col("ckd") & F.col("predicted")).alias("true_hits"),
+        F.count_if(~F.col("ckd") & ~F.col("predicted")).alias("false_hits"),
+    )
+    recalls = F.sum("true_hits") / F.sum("true") + F.sum("false_hits") / (F.sum("n") - F.sum("true"))
+    return gaps.groupBy("fold").agg(
+        F.sum("n").alias("notes"),
+        (recalls / 2).alias("balanced_accuracy"),
+        (F.sum(F.col("n") * F.col("gap")) / F.sum("n")).alias("calibration_error"),
+    )

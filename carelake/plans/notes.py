@@ -88,3 +88,46 @@ def ckd_classifier(
     held_out = rows.where(F.col("held_out")).select("note_id")
     write_parquet(ckd_model.balanced_accuracy(scored.join(held_out, "note_id"), labels), f"{root}/ckd_metrics")
     return scored
+
+
+# Forests to choose from when the classifier is judged.
+CANDIDATES = (ckd_model.ForestSettings(), ckd_model.ForestSettings(max_depth=6))
+
+
+def ckd_cross_validation(
+    spark: SparkSession, base_dir: str, candidates: tuple[ckd_model.ForestSettings, ...] = CANDIDATES
+) -> DataFrame:
+    """A calibrated probability for every labelled note from a model that never saw its patient.
+
+    For each fold, forests are fitted on three of the others.  The fourth chooses
+    among them and calibrates the best one's probabilities.  A report per fold is
+    written beside the result as ``ckd_validation_report``.
+    """
+    root = notes_location(spark, base_dir)
+    raw = clinical_notes(spark, base_dir)
+    patients = raw.dropDuplicates(["note_id"]).select("note_id", ckd_model.fold_of(F.col("patient_uuid"), F.col("note_id")).alias("fold"))
+    labels = read_table(spark, base_dir, "note_labels").select("note_id", F.col("ckd").cast("double").alias("label"))
+    inputs = ckd_model.model_inputs(raw, notes.default_stop_words()).join(patients, "note_id").join(labels, "note_id", "left")
+    inputs = write_parquet(inputs, f"{root}/validation_inputs")
+    rows, found = inputs.where("label is not null"), None
+    for fold in range(ckd_model.FOLDS):
+        held, judge = F.col("fold") == fold, F.col("fold") == (fold + 1) % ckd_model.FOLDS
+        train = ckd_model.with_class_weights(rows.where(~held & ~judge))
+        share = rows.where(~held).agg(F.avg("label")).first()[0]
+        if share is None or rows.where(held).isEmpty():
+            continue
+        best = None
+        for settings in candidates:
+            model = ckd_model.ckd_pipeline(inputs.where(~held), settings).fit(train)
+            known = ckd_model.scores(model, rows.where(judge)).join(labels, "note_id").persist()
+            quality = ckd_model.separation(known)
+            if best is None or quality > best[0]:
+                best = quality, model, known
+        scored = ckd_model.calibrated(ckd_model.scores(best[1], rows.where(held)), best[2])
+        judged = scored.join(labels, "note_id").select(
+            "note_id", F.lit(fold).alias("fold"), (F.col("label") == 1).alias("ckd"), "probability", (F.col("probability") >= share).alias("predicted")
+        )
+        found = judged if found is None else found.unionByName(judged)
+    result = write_parquet(found, f"{root}/ckd_validation")
+    write_parquet(ckd_model.cross_validation_report(result), f"{root}/ckd_validation_report")
+    return result
