@@ -5,8 +5,9 @@ context of up to three bytes.  A byte seen in a context costs its share of that
 context's counts; an unseen one costs the context's escape probability times its
 probability in the next shorter context (escape method C, no exclusion).  Once
 trained the counts are frozen, so the code length of a byte depends only on the
-bytes before it, and all lengths are tabulated in advance.  A text belongs to the
-language that codes it in the fewest bits.
+bytes before it.  The lengths of all runs that occur in training are worked out in
+advance; the trees hold nothing else.  A text belongs to the language that codes it in
+the fewest bits.
 """
 
 from __future__ import annotations
@@ -23,25 +24,55 @@ from carelake.llm.samples import sample_by_class
 
 ORDER = 3
 UNDETERMINED = "und"
-DOCS_PER_LANGUAGE = 500  # bound of the training sample
-MAX_CONTEXTS = 8192  # most frequent contexts kept in the trees
-MIN_CONTEXT_COUNT = 8
+DOCS_PER_LANGUAGE = 500  # bound of the training sample, and so of the trees
 PIECE = 1 << 19  # bytes scored at once
 
 
+class _Codes:
+    """A sorted set of codes that finds the places of many codes at once.
+
+    A table of hashes answers for nearly all; codes that share a hash are searched for.
+    """
+
+    def __init__(self, codes: np.ndarray):
+        self.codes = codes.astype(np.uint32)
+        self.shift = np.uint32(32 - max(1, (4 * len(codes)).bit_length()))
+        self.table = np.zeros(1 << 32 - int(self.shift), np.int32)
+        self.table[self._hash(self.codes)] = np.arange(len(codes))
+
+    def _hash(self, codes: np.ndarray) -> np.ndarray:
+        return codes * np.uint32(0x9E3779B1) >> self.shift
+
+    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place of each code, and whether it is in the set at all."""
+        if not len(self.codes):
+            return np.zeros(len(codes), np.int64), np.zeros(len(codes), bool)
+        at = self.table[self._hash(codes)].astype(np.int64)
+        other = np.flatnonzero(self.codes[at] != codes)
+        at[other] = np.minimum(np.searchsorted(self.codes, codes[other]), len(self.codes) - 1)
+        return at, self.codes[at] == codes
+
+
 @dataclass
-class LanguageModel:
-    """Frozen statistics: ``bits[context, symbol, language]`` and the context steps.
+class _Level:
+    """What the trees say about contexts of one length.
 
-    ``symbols`` maps bytes to symbols; 0 stands for bytes not seen in training.
-    ``deeper[k][context, symbol]`` is the context one byte longer than a context
-    of k + 1 bytes, or the same context where the trees go no deeper.
+    ``bits`` has the cost of each run of a context and a byte that any language has seen,
+    ``escape`` the cost of leaving each context for the next shorter one.
     """
 
-    languages: list[str]
-    symbols: np.ndarray
-    deeper: list[np.ndarray]
+    runs: _Codes
     bits: np.ndarray
+    contexts: _Codes
+    escape: np.ndarray
+
+
+@dataclass
+class LanguageModel:
+    """Frozen statistics of every language, the longest contexts first."""
+
+    languages: list[str]
+    levels: list[_Level]
 
     def code_lengths(self, texts: list[bytes]) -> np.ndarray:
         """Bits that each language needs for each text, over its whole length."""
@@ -61,15 +92,34 @@ class LanguageModel:
         return total
 
     def _add(self, total: np.ndarray, held: list[bytes], owners: list[int]) -> None:
-        symbols = self.symbols[np.frombuffer(b"".join(held), np.uint8)]
-        context = symbols[ORDER - 1 : -1].astype(np.int32)
-        for back, step in enumerate(self.deeper, 2):
-            context = step[context, symbols[ORDER - back : -back]]
         ends = np.cumsum([len(h) for h in held]) - ORDER
         spans = np.stack([ends - [len(h) - ORDER for h in held], ends], axis=1).ravel()[:-1]
-        cost = self.bits[context, symbols[ORDER:]]
+        cost = self._costs(_runs_of(b"".join(held)))
         np.add.at(total, owners, np.add.reduceat(cost, spans, axis=0, dtype=np.float64)[::2])
 
+    def _costs(self, runs: np.ndarray) -> np.ndarray:
+        """Bits of the last byte of each run, for each language."""
+        costs, rest = np.zeros((len(runs), len(self.languages)), np.float32), None
+        for order, level in zip(range(ORDER, -1, -1), self.levels, strict=True):
+            at, seen = level.runs.find(runs)
+            if rest is None:
+                costs[seen], rest = level.bits[at[seen]], np.flatnonzero(~seen)
+            else:
+                costs[rest[seen]] += level.bits[at[seen]]
+                rest = rest[~seen]
+            runs = runs[~seen]
+            at, seen = level.contexts.find(runs >> np.uint32(8))
+            costs[rest[seen]] += level.escape[at[seen]]
+            runs = runs & np.uint32((1 << 8 * order) - 1)
+        costs[rest] += 8  # any byte is as likely as another
+        return costs
+
+
+def _runs_of(text: bytes) -> np.ndarray:
+    """Every run of ``ORDER`` + 1 bytes as an integer, first byte highest."""
+    raw = np.frombuffer(text, np.uint8).astype(np.uint32)
+    return sum(raw[i : len(raw) - ORDER + i] << np.uint32(8 * (ORDER - i)) for i in range(ORDER + 1))
+
 
 def count_grams(docs: DataFrame) -> pd.DataFrame:
     """How often each run of four bytes occurs per ``lang`` (the runs as integers)."""
@@ -77,10 +127,8 @@ def count_grams(docs: DataFrame) -> pd.DataFrame:
     def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"], strict=True):
-                raw = np.frombuffer(b"\0" * ORDER + text.encode("utf-8", "replace"), np.uint8).astype(np.int64)
-                codes = sum(raw[i : len(raw) - ORDER + i] << 8 * (ORDER - i) for i in range(ORDER + 1))
-                gram, n = np.unique(codes, return_counts=True)
-                yield pd.DataFrame({"lang": lang, "gram": gram, "n": n})
+                gram, n = np.unique(_runs_of(b"\0" * ORDER + text.encode("utf-8", "replace")), return_counts=True)
+                yield pd.DataFrame({"lang": lang, "gram": gram.astype(np.int64), "n": n})
 
     counted = docs.where("text is not null and text <> ''").select("lang", "text")
     found = counted.mapInPandas(grams, "lang string, gram long, n long")
@@ -88,55 +136,28 @@ def count_grams(docs: DataFrame) -> pd.DataFrame:
 
 
 def build_model(grams: pd.DataFrame) -> LanguageModel:
-    """Tabulate the code lengths of ``count_grams`` results."""
+    """Work out the code lengths of all contexts in ``count_grams`` results."""
     languages = sorted(grams["lang"].unique())
     lang = np.searchsorted(languages, grams["lang"].to_numpy(str)) if languages else np.zeros(0, int)
-    n, codes = grams["n"].to_numpy(np.float64), grams["gram"].to_numpy(np.int64)
-    symbols = np.zeros(256, np.int16)
-    seen = np.unique(codes & 255)
-    symbols[seen] = np.arange(1, len(seen) + 1)
-    width = len(seen) + 1
-    back = [symbols[(codes >> 8 * k) & 255].astype(np.int64) for k in range(ORDER + 1)]  # last byte first
-
-    # Order 0: escape to a uniform choice among all byte values.
-    counts = np.zeros((width, len(languages)))
-    np.add.at(counts, (back[0], lang), n)
-    root = _with_escape(counts[None], np.full((1, width, len(languages)), 1 / 256))
-    tables, deeper = [], []
-    parents = np.repeat(root, width, axis=0)  # every one-byte context, seen or not
-    ids = back[1]
-    tables.append(_with_escape(_tabulate(ids, back[0], lang, n, width, width, len(languages)), parents))
-    size, depth_ids, level_start = width, ids, 0
-    keep = np.ones(len(n), bool)
-    for k in range(2, ORDER + 1):
-        child = depth_ids * width + back[k]
-        totals = pd.Series(n[keep]).groupby(child[keep]).sum().sort_index()
-        frequent = totals[totals >= MIN_CONTEXT_COUNT].nlargest(MAX_CONTEXTS // ORDER).sort_index().index.to_numpy()
-        step = np.repeat(np.arange(size, dtype=np.int32)[:, None], width, axis=1)
-        step[frequent // width, frequent % width] = size + np.arange(len(frequent), dtype=np.int32)
-        deeper.append(step)
-        keep &= np.isin(child, frequent)
-        ids = np.where(keep, np.searchsorted(frequent, child), 0)
-        counted = _tabulate(ids[keep], back[0][keep], lang[keep], n[keep], len(frequent), width, len(languages))
-        tables.append(_with_escape(counted, tables[-1][frequent // width - level_start]))
-        level_start, depth_ids = size, ids + size
-        size += len(frequent)
-    bits = -np.log2(np.concatenate(tables))
-    return LanguageModel([str(x) for x in languages], symbols, deeper, bits.astype(np.float32))
-
-
-def _tabulate(ids, last, lang, n, contexts, width, languages) -> np.ndarray:
-    counts = np.zeros((contexts, width, languages))
-    np.add.at(counts, (ids, last, lang), n)
-    return counts
-
-
-def _with_escape(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Probability of each symbol in each context, falling back to the shorter context."""
-    total, kinds = counts.sum(axis=1, keepdims=True), (counts > 0).sum(axis=1, keepdims=True)
-    base = np.maximum(total + kinds, 1)
-    escaped = np.where(total > 0, kinds / base, 1) * shorter
-    return np.where(counts > 0, counts / base, escaped)
+    n, whole = grams["n"].to_numpy(np.float64), grams["gram"].to_numpy(np.int64)
+    levels: list[_Level] = []
+    for order in range(ORDER + 1):
+        codes, of = np.unique(whole & ((1 << 8 * (order + 1)) - 1), return_inverse=True)
+        counts = np.zeros((len(codes), len(languages)))
+        np.add.at(counts, (of, lang), n)
+        contexts, of = np.unique(codes >> 8, return_inverse=True)
+        total, kinds = np.zeros((2, len(contexts), len(languages)))
+        np.add.at(total, of, counts)
+        np.add.at(kinds, of, counts > 0)
+        base = np.maximum(total + kinds, 1)
+        escape = -np.log2(np.where(total > 0, kinds / base, 1))
+        if levels:  # every run's end has been seen as a shorter run
+            shorter = levels[0].bits[np.searchsorted(levels[0].runs.codes, codes & ((1 << 8 * order) - 1))]
+        else:
+            shorter = np.full(counts.shape, 8.0)
+        bits = np.where(counts > 0, -np.log2(np.maximum(counts, 1) / base[of]), escape[of] + shorter)
+        levels.insert(0, _Level(_Codes(codes), bits.astype(np.float32), _Codes(contexts), escape.astype(np.float32)))
+    return LanguageModel([str(x) for x in languages], levels)
 
 
 def train(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel:
@@ -193,8 +214,12 @@ def drop_unidentified(
 
     Rows go when no language is found, when none is likelier than ``min_score``,
     or when even the best one needs more than ``max_bits_per_byte``: at 8, when it
-    codes the text no better than plain bytes.
+    codes the text no better than plain bytes.  A null or empty text has no language.
+    Repeated rows are judged alike, and all columns are kept.  Where the model has
+    learned no language at all, every row stays.
     """
+    if not model.languages:
+        return docs
     found = docs.withColumn("__found", language_column(docs.sparkSession, model, F.col("text")))
     known = (F.col("__found.lang_pred") != UNDETERMINED) & (F.col("__found.score") >= min_score)
     return found.where(known & (F.col("__found.bits_per_byte") <= max_bits_per_byte)).drop("__found")

@@ -1,6 +1,7 @@
 """Language models: code lengths against a plain reading of the method, and held-out accuracy."""
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import pandas as pd
@@ -34,7 +35,6 @@ def plain_bits(training, text):
 
 
 def test_code_lengths_equal_a_plain_reading(spark, monkeypatch):
-    monkeypatch.setattr(language, "MIN_CONTEXT_COUNT", 1)
     monkeypatch.setattr(language, "PIECE", 11)
     training = "the cat sat on the mat; the rat ate the oat"
     docs = spark.createDataFrame([("xx", training)], "lang string, text string")
@@ -43,6 +43,19 @@ def test_code_lengths_equal_a_plain_reading(spark, monkeypatch):
         assert model.code_lengths([text])[0, 0] == pytest.approx(plain_bits(training.encode(), text), rel=1e-5)
 
 
+def test_rare_and_many_contexts_count_in_full(spark):
+    dice = random.Random(6)
+    training = "".join(dice.choices("abcdefghijklmnopqrstuvwxyz \u00e9\u4e2d", k=30_000))
+    other = "zebra " * 50
+    docs = spark.createDataFrame([("xx", training), ("yy", other)], "lang string, text string")
+    model = language.build_model(language.count_grams(docs))
+    assert len(model.levels[0].contexts.codes) > 8192
+    text = training[500:600].encode()
+    assert model.code_lengths([text])[0, 0] == pytest.approx(plain_bits(training.encode(), text), rel=1e-5)
+    assert model.code_lengths([b"zebra bra"])[0, 1] == pytest.approx(plain_bits(other.encode(), b"zebra bra"), rel=1e-5)
+    assert model.code_lengths([b"!"])[0, 1] > 8  # a byte that no language has seen
+
+
 def test_held_out_accuracy(spark, sf001):
     found = jobs.document_languages(spark, sf001).toPandas()
     truth = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang").toPandas()
@@ -71,3 +84,4 @@ def test_nothing_to_learn_from(spark):
     model = language.train(docs)
     assert [r.lang_pred for r in language.identify_languages(docs, model).collect()] == ["und"]
     assert language.identify_languages(docs.limit(0), model).count() == 0
+    assert language.drop_unidentified(docs, model).count() == 1
