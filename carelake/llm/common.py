@@ -34,7 +34,8 @@ def bucket_of(column: str, buckets: int):
 def keep_by_id(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is in the one-column table ``ids``.
 
-    Rows that repeat a ``doc_id`` are one document, of which one row stays.
+    Rows that repeat a ``doc_id`` are one document, of which the row with the lowest
+    text stays, and of equal texts the lowest row as JSON.
     Rows without a ``doc_id`` are told apart by their text only: one row of each
     text stays, whatever ``ids`` holds.
     """
@@ -42,6 +43,8 @@ def keep_by_id(docs: DataFrame, ids: DataFrame) -> DataFrame:
     wanted = ids.toDF("__id").distinct().join(rows.toDF("__id", "__rows"), "__id")
     found = docs.join(wanted, docs["doc_id"] == wanted["__id"]).drop("__id")
     single = found.where("__rows = 1").drop("__rows")
-    repeated = found.where("__rows > 1").drop("__rows").dropDuplicates(["doc_id"])
+    row = F.struct(*docs.columns)
+    lowest = found.where("__rows > 1").groupBy("doc_id").agg(F.min_by(row, F.struct("text", F.to_json(row))).alias("__row"))
+    repeated = lowest.select("__row.*")
     unnamed = docs.where(F.col("doc_id").isNull()).dropDuplicates(["text"])
     return single.unionByName(repeated).unionByName(unnamed)
