@@ -22,6 +22,7 @@ from carelake.llm.common import stored
 from carelake.llm.tokens import TextEncoder
 
 PIECES_PER_PARTITION = 100_000
+DOCS_AT_ONCE = 1000  # whose ids a task holds before it hands them on
 FULL_ENOUGH = 1 / 256  # share of a sequence that may stay free without an exchange
 PLAN = "uid long, length int, sequence_id long, offset long, free int, certified boolean"
 
@@ -86,7 +87,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: in
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = TextEncoder(shared.value).encode
-        for batch in batches:
+        for batch in (whole[at : at + DOCS_AT_ONCE] for whole in batches for at in range(0, len(whole), DOCS_AT_ONCE)):
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 ids = encode(text) + end
@@ -171,4 +172,6 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, capacity:
     columns are ignored, and an empty table gives an empty result.
     """
     pieces = token_pieces(docs, tokenizer_json, end_id, capacity)
-    return pieces.join(plan_sequences(pieces.select("uid", "length"), capacity), "uid").drop("uid")
+    # Written without the columns of the search, so that Spark sees how small it is beside the ids.
+    plan = stored(plan_sequences(pieces.select("uid", "length"), capacity), "sequence-places")
+    return pieces.join(plan, "uid").drop("uid")

@@ -18,7 +18,7 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LETTER = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f"
 _PIECES = re.compile(f" ?[{LETTER}]++(?=[ \\n.,;:!?]|\\Z)|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 _WORD = re.compile(f" ?[{LETTER}]+")
-REMEMBERED_PIECES = 500_000  # about 100 MB; then all are forgotten, and common ones soon known again
+REMEMBERED_PIECES = 250_000  # about 50 MB; then all are forgotten, and common ones soon known again
 LONG_PIECE = 48  # longer ones are rarely seen again
 
 

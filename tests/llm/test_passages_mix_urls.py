@@ -141,3 +141,26 @@ def test_pipeline_packs_what_its_stages_keep(spark, tmp_path):
             assert offset == at
             at += length
         assert at <= 4096
+
+
+def test_trees_judge_held_out_urls_better_than_their_suffix_does(spark):
+    # Made-up URLs: pages of digits and parameters are blocked, under every suffix at its own rate.
+    dice, rows = random.Random(8), []
+    for i in range(1500):
+        suffix, rate = dice.choice([("com", 0.2), ("net", 0.6), ("org", 0.4)])
+        blocked = dice.random() < rate
+        name = "".join(dice.choices("abcdefgh", k=8))
+        path = f"/{dice.randrange(10**9)}?a={i}&b=1" if blocked else f"/{name}/about"
+        rows.append((f"https://{name}.{suffix}{path}", float(blocked), i % 4 == 0))
+    urls_seen = spark.createDataFrame(rows, "url string, label double, held_out boolean")
+    parts = urls.url_parts(urls_seen, "label", "held_out")
+    model = urls.train(parts.where("not held_out"))
+    held_out = urls.predict(model, parts.where("held_out")).select("label", "prediction", "f_suffix").collect()
+
+    def balanced(guess):
+        return sum(sum(guess(r) == r.label for r in held_out if r.label == x) / sum(r.label == x for r in held_out) for x in (0, 1)) / 2
+
+    by_suffix = max(balanced(lambda r, cut=cut: float(r.f_suffix > cut)) for cut in (0.1, 0.3, 0.5))
+    assert balanced(lambda r: r.prediction) > 0.95 > by_suffix + 0.1
+    shares = {(r.suffix, r.part): r.f_suffix for r in model.suffixes.collect()}
+    assert len(shares) == 3 * 6 and len(set(shares.values())) > 9
