@@ -17,14 +17,13 @@ from dataclasses import dataclass
 import numpy as np
 
 TRUST_BITS = 12
-FREQUENCY_BITS = 18  # so many different ids (as a power of two) fit into one group
+FREQUENCY_BITS = 18  # of a group's total frequency; groups with very many different ids take more
+MOST_FREQUENCY_BITS = 20  # with the bits of trust, what a 32-bit word can tell apart
 CONTEXT_SLOTS = 10  # bits of the hashed contexts of a block
 LEARNING_SHIFT = 4
 BLOCK_IDS = 4096  # shorter blocks end before their predictions have learned much
 
 _WORD, _LOW_WORD = np.uint64(32), np.uint64(0xFFFFFFFF)
-_TOTAL = np.uint64(TRUST_BITS + FREQUENCY_BITS)
-_FREQ = np.uint64(FREQUENCY_BITS)
 
 
 @dataclass
@@ -32,7 +31,7 @@ class CodedGroup:
     """Coded blocks with what is needed to read them back."""
 
     symbols: np.ndarray  # the different ids, ascending
-    frequencies: np.ndarray  # their shares of 2**FREQUENCY_BITS
+    frequencies: np.ndarray  # their shares of a power of two
     count: int
     block_length: int
     block_bytes: np.ndarray
@@ -81,10 +80,10 @@ class _Mixture:
 
 
 def _frequency_table(counts: np.ndarray) -> np.ndarray:
-    """Shares of 2**FREQUENCY_BITS in proportion to the counts, at least 1 each."""
-    whole = 1 << FREQUENCY_BITS
-    if len(counts) > whole:
-        raise ValueError(f"more than {whole} different ids in one group")
+    """Shares of a power of two in proportion to the counts, at least 1 each."""
+    whole = 1 << max(FREQUENCY_BITS, (len(counts) - 1).bit_length())
+    if whole > 1 << MOST_FREQUENCY_BITS:
+        raise ValueError(f"{len(counts)} different ids, more than any vocabulary has")
     shares = counts * (whole - len(counts)) // counts.sum() + 1
     shares[shares.argmax()] += whole - shares.sum()
     return shares
@@ -100,6 +99,8 @@ def encode(ids: np.ndarray) -> CodedGroup:
         symbols, ranks, counts = np.unique(ids, return_inverse=True, return_counts=True)
     shares = _frequency_table(counts.astype(np.int64))
     starts = np.concatenate([[0], np.cumsum(shares)[:-1]])
+    bits = int(shares.sum()).bit_length() - 1
+    total_bits = np.uint64(TRUST_BITS + bits)
     length = min(len(ids), BLOCK_IDS)
     blocks = -(-len(ids) // length)
     padded = np.full(blocks * length, ranks[-1], np.int32)
@@ -113,10 +114,10 @@ def encode(ids: np.ndarray) -> CodedGroup:
         mixture.predict()
         hit2, same1 = symbol == mixture.guess2, symbol == mixture.guess1
         w2, w1, w0 = mixture.w2, mixture.w1, mixture.w0
-        start = np.where(same1, w2 << FREQUENCY_BITS, (w2 + w1 << FREQUENCY_BITS) + w0 * starts[symbol])
-        share = np.where(same1, w1 << FREQUENCY_BITS, w0 * shares[symbol])
-        start, share = np.where(hit2, 0, start), np.where(hit2, w2 << FREQUENCY_BITS, share)
-        unit = width >> _TOTAL
+        start = np.where(same1, w2 << bits, (w2 + w1 << bits) + w0 * starts[symbol])
+        share = np.where(same1, w1 << bits, w0 * shares[symbol])
+        start, share = np.where(hit2, 0, start), np.where(hit2, w2 << bits, share)
+        unit = width >> total_bits
         low += unit * start.view(np.uint64)
         width = unit * share.view(np.uint64)
         narrow = np.flatnonzero(width <= _LOW_WORD)
@@ -140,6 +141,8 @@ def decode(group: CodedGroup) -> np.ndarray:
     """The ids of a coded group; raises ``ValueError`` if a block's checksum does not fit."""
     shares = group.frequencies.astype(np.int64)
     starts = np.concatenate([[0], np.cumsum(shares)[:-1]])
+    bits = int(shares.sum()).bit_length() - 1
+    total_bits = np.uint64(TRUST_BITS + bits)
     by_share = np.repeat(np.arange(len(shares), dtype=np.int32), shares)
     blocks, length = len(group.block_bytes), group.block_length
     sizes = np.asarray(group.block_bytes, np.int64) // 4
@@ -151,17 +154,17 @@ def decode(group: CodedGroup) -> np.ndarray:
     ahead = words[:, 0].astype(np.uint64) << _WORD | words[:, 1]  # the coded number less ``low``
     filled = np.full(blocks, 2, np.int64)
     steps = np.zeros((length, blocks), np.int32)
-    last = np.int64((1 << TRUST_BITS + FREQUENCY_BITS) - 1)
+    last = np.int64((1 << TRUST_BITS + bits) - 1)
     for t in range(length):
         mixture.predict()
         w2, w1, w0 = mixture.w2, mixture.w1, mixture.w0
-        unit = width >> _TOTAL
+        unit = width >> total_bits
         point = np.minimum((ahead // unit).view(np.int64), last)
-        first1, first0 = w2 << FREQUENCY_BITS, w2 + w1 << FREQUENCY_BITS
+        first1, first0 = w2 << bits, w2 + w1 << bits
         hit2, behind = point < first1, point >= first0
         symbol = by_share[np.where(behind, (point - first0) // w0, 0)]
         start = np.where(behind, first0 + w0 * starts[symbol], np.where(hit2, 0, first1))
-        share = np.where(behind, w0 * shares[symbol], np.where(hit2, first1, w1 << FREQUENCY_BITS))
+        share = np.where(behind, w0 * shares[symbol], np.where(hit2, first1, w1 << bits))
         symbol = np.where(behind, symbol, np.where(hit2, mixture.guess2, mixture.guess1))
         before = unit * start.view(np.uint64)
         low += before

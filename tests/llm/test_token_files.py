@@ -18,8 +18,9 @@ def test_coded_ids_round_trip():
     for count in (1, 2, 255, 257, 3000, 300_000):
         for kinds in (1, 2, 5000, 2**32 - 1):
             ids = dice.integers(0, kinds, count, dtype=np.uint32)
-            if len(np.unique(ids)) <= 1 << token_codec.FREQUENCY_BITS:
-                assert np.array_equal(token_codec.decode(token_codec.encode(ids)), ids)
+            assert np.array_equal(token_codec.decode(token_codec.encode(ids)), ids)
+    every = dice.permutation(1 << 20).astype(np.uint32)
+    assert np.array_equal(token_codec.decode(token_codec.encode(every)), every)
 
 
 def test_repeated_phrases_need_few_bits():
