@@ -15,6 +15,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,20 +82,21 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: in
     """Token ids of every row of ``docs``, cut into pieces of at most ``capacity``.
 
     ``uid`` numbers the pieces, ``start`` counts the document's ids before a
-    piece, and ``ids`` holds little-endian unsigned 32-bit integers.
+    piece, and ``ids`` holds little-endian unsigned 32-bit integers, compressed, as
+    they are written and shuffled before they are wanted (see ``unpacked``).
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = TextEncoder(shared.value).encode
+        encode, compress = TextEncoder(shared.value).encode, zstandard.ZstdCompressor(level=1).compress
         for batch in (whole[at : at + DOCS_AT_ONCE] for whole in batches for at in range(0, len(whole), DOCS_AT_ONCE)):
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 ids = encode(text) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, part))
+                    rows.append((doc_id, piece, at // 4, len(part) // 4, compress(part)))
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"]).astype({"doc_id": "Int64"})
 
     pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
@@ -102,6 +105,18 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: in
     return stored(pieces.select(F.monotonically_increasing_id().alias("uid"), "*"), "token-pieces")
 
 
+def unpacked(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with their ``ids`` as plain bytes."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decompress = zstandard.ZstdDecompressor().decompress
+        for batch in (whole.slice(at, DOCS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, DOCS_AT_ONCE)):
+            ids = pa.array([decompress(packed.as_buffer()) for packed in batch.column("ids")], pa.binary())
+            yield batch.set_column(batch.schema.get_field_index("ids"), "ids", ids)
+
+    return pieces.mapInArrow(unpack, pieces.schema)
+
+
 def plan_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
     """``uid, sequence_id, offset`` for every row of ``pieces(uid, length)``."""
     sizes = pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).toPandas()  # at most ``capacity`` rows
@@ -174,4 +189,4 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, capacity:
     pieces = token_pieces(docs, tokenizer_json, end_id, capacity)
     # Written without the columns of the search, so that Spark sees how small it is beside the ids.
     plan = stored(plan_sequences(pieces.select("uid", "length"), capacity), "sequence-places")
-    return pieces.join(plan, "uid").drop("uid")
+    return unpacked(pieces.join(plan, "uid").drop("uid"))
