@@ -11,6 +11,8 @@ fitted pipeline is saved and reloaded as one object:
 * ``Imputer`` fills missing lab values with the training mean;
 * ``StandardScaler`` standardises by training statistics; terms are only scaled, which
   keeps them sparse, as trees do not mind where a feature's zero lies;
+* ``VarianceThresholdSelector`` drops the slots that are the same in all training notes: they
+  can't split a tree, but a forest counts every feature it is given for every note;
 * ``RandomForestClassifier`` is fitted with per-example weights
   n / (2 x class count), so both classes weigh the same.
 """
@@ -19,9 +21,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, Transformer
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import IDF, HashingTF, Imputer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, Imputer, StandardScaler, VarianceThresholdSelector, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,36 +73,45 @@ def with_class_weights(train: DataFrame) -> DataFrame:
     return train.withColumn("weight", weight)
 
 
-def ckd_pipeline(inputs: DataFrame, settings: ForestSettings) -> Pipeline:
-    """The pipeline to fit on labelled notes; ``inputs`` are all notes, for the terms' weights."""
-    counts = HashingTF(numFeatures=settings.term_slots, inputCol="tokens", outputCol="tf")
+def features_pipeline(inputs: DataFrame, term_slots: int) -> Pipeline:
+    """The features' pipeline to fit on labelled notes; ``inputs`` are all notes, for the terms' weights."""
+    counts = HashingTF(numFeatures=term_slots, inputCol="tokens", outputCol="tf")
     return Pipeline(
         stages=[
             counts,
             IDF(inputCol="tf", outputCol="tfidf").fit(counts.transform(inputs)),
-            StandardScaler(inputCol="tfidf", outputCol="terms"),
+            StandardScaler(inputCol="tfidf", outputCol="scaled_terms"),
+            VarianceThresholdSelector(featuresCol="scaled_terms", outputCol="terms"),
             Imputer(inputCols=["egfr", "creatinine"], outputCols=["egfr_filled", "creatinine_filled"], strategy="mean"),
             VectorAssembler(inputCols=["egfr_filled", "creatinine_filled"], outputCol="raw_labs"),
             StandardScaler(withMean=True, inputCol="raw_labs", outputCol="labs"),
             VectorAssembler(inputCols=["terms", "labs"], outputCol="features"),
-            RandomForestClassifier(
-                labelCol="label",
-                featuresCol="features",
-                weightCol="weight",
-                numTrees=settings.num_trees,
-                maxDepth=settings.max_depth,
-                featureSubsetStrategy=settings.features_per_split,
-                seed=settings.seed,
-            ),
         ]
     )
 
 
-def scores(model: PipelineModel, inputs: DataFrame) -> DataFrame:
-    """``note_id, probability, predicted`` for every input note."""
+def forest(settings: ForestSettings) -> RandomForestClassifier:
+    return RandomForestClassifier(
+        labelCol="label",
+        featuresCol="features",
+        weightCol="weight",
+        numTrees=settings.num_trees,
+        maxDepth=settings.max_depth,
+        featureSubsetStrategy=settings.features_per_split,
+        seed=settings.seed,
+    )
+
+
+def ckd_pipeline(inputs: DataFrame, settings: ForestSettings) -> Pipeline:
+    """Features and forest in one pipeline, to fit on labelled notes."""
+    return Pipeline(stages=[features_pipeline(inputs, settings.term_slots), forest(settings)])
+
+
+def scores(model: Transformer, inputs: DataFrame, *keep: str) -> DataFrame:
+    """``note_id, probability, predicted`` for every input note, and its columns ``keep``."""
     scored = model.transform(inputs)
     p = vector_to_array(F.col("probability"))[1]
-    return scored.select("note_id", p.alias("probability"), (p >= F.lit(0.5)).alias("predicted"))
+    return scored.select("note_id", p.alias("probability"), (p >= F.lit(0.5)).alias("predicted"), *keep)
 
 
 def _recall(actual: bool) -> Column:
@@ -130,12 +141,12 @@ def _log_odds(scored: DataFrame) -> DataFrame:
 
 
 def calibrated(scored: DataFrame, known: DataFrame) -> DataFrame:
-    """``scored`` with probabilities that fit the labels of ``known``, notes that the model was not fitted on.
+    """``note_id, label, probability`` of ``scored`` with probabilities that fit the labels of ``known``, notes that the model was not fitted on.
 
     A logistic curve maps the model's log-odds to the chance of a true label.
     """
     curve = LogisticRegression(featuresCol="evidence", labelCol="label", probabilityCol="fitted", rawPredictionCol="raw").fit(_log_odds(known))
-    return curve.transform(_log_odds(scored)).select("note_id", vector_to_array("fitted")[1].alias("probability"))
+    return curve.transform(_log_odds(scored)).select("note_id", "label", vector_to_array("fitted")[1].alias("probability"))
 
 
 def separation(scored: DataFrame) -> float:

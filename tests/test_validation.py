@@ -33,3 +33,22 @@ def test_report_of_made_up_probabilities(spark):
     found = spark.createDataFrame(rows, "fold int, probability double, ckd boolean, predicted boolean")
     report = {r.fold: (r.notes, round(r.balanced_accuracy, 4), round(r.calibration_error, 4)) for r in ckd_model.cross_validation_report(found).collect()}
     assert report == {0: (3, 0.75, 0.0833), 1: (2, 0.5, 0.025), None: (5, 0.5833, 0.06)}
+
+
+def test_forests_get_only_features_that_vary(spark):
+    # Made-up notes; "stable" is in all of them.
+    texts = ["stable ckd", "stable", "stable edema edema", "stable ckd edema"] * 5
+    rows = [(i, text.split(), float(i % 7), None if i % 3 else 1.5, float("ckd" in text), 1.0) for i, text in enumerate(texts)]
+    inputs = spark.createDataFrame(rows, "note_id long, tokens array<string>, egfr double, creatinine double, label double, weight double")
+    model = ckd_model.ckd_pipeline(inputs, SMALL[0]).fit(inputs)
+    assert model.stages[-1].numFeatures == 4  # ckd, edema and the lab values
+    assert all((r.probability > 0.5) == bool(rows[r.note_id][4]) for r in ckd_model.scores(model, inputs).collect())
+    alike = inputs.withColumn("tokens", F.array(F.lit("stable")))
+    assert ckd_model.ckd_pipeline(alike, SMALL[0]).fit(alike).stages[-1].numFeatures == 2
+
+
+def test_a_forest_judges_two_folds(spark, data_root, monkeypatch):
+    fitted, forest = [], ckd_model.forest
+    monkeypatch.setattr(ckd_model, "forest", lambda settings: fitted.append(settings) or forest(settings))
+    folds = {r.fold for r in notes.ckd_cross_validation(spark, str(data_root / "odd"), SMALL).select("fold").distinct().collect()}
+    assert folds == set(range(ckd_model.FOLDS)) and len(fitted) == 3 * len(SMALL)
