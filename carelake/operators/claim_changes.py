@@ -44,18 +44,21 @@ def claim_fingerprints(
     texts = [F.to_json(name) if name in ("codings", "category_codings") else c(name) for name in CONDITION_COLUMNS]
     found = _by_key(conditions, "condition_id", texts, "condition")
 
+    # Rows are hashed before they are joined, so that only their ids and hashes shuffle.
     own = ["patient_id", "provider_reference_id", "claim_type_info", "total_value"]
     lists = [F.to_json("diagnoses"), F.to_json("all_insurances")]
-    heads = claims.join(providers, c("provider_reference_id") == c("_organization_id"), "left").select(
-        "claim_id", F.lit(1).alias("claims"), _row_hash(F.lit("claim"), *map(c, own), *lists, c("provider")).alias("part")
+    claim = claims.select("claim_id", "provider_reference_id", _row_hash(F.lit("claim"), *map(c, own), *lists).alias("own"))
+    heads = claim.join(providers, c("provider_reference_id") == c("_organization_id"), "left").select(
+        "claim_id", F.lit(1).alias("claims"), _row_hash(c("own"), c("provider")).alias("part")
     )
     named = claims.select("claim_id", F.explode(F.array_distinct("diagnoses.diagnosis")).alias("diagnosis"))
     diagnoses = named.join(found, c("diagnosis") == c("_condition_id")).select(
         "claim_id", F.lit(0).alias("claims"), _row_hash(F.lit("diagnosis"), c("condition")).alias("part")
     )
     line = ["item_sequence", "item_type", "item_code", "item_display", "service_start", "service_end", "net_value", "net_currency"]
-    lines = claim_items.join(visits, c("encounter") == c("_encounter_id"), "left").select(
-        "claim_id", F.lit(0).alias("claims"), _row_hash(F.lit("line"), *map(c, line), c("encounter"), c("visit")).alias("part")
+    item = claim_items.select("claim_id", "encounter", _row_hash(F.lit("line"), *map(c, line), c("encounter")).alias("own"))
+    lines = item.join(visits, c("encounter") == c("_encounter_id"), "left").select(
+        "claim_id", F.lit(0).alias("claims"), _row_hash(c("own"), c("visit")).alias("part")
     )
     parts = reduce(DataFrame.unionByName, [heads, diagnoses, lines])
     summed = parts.groupBy("claim_id").agg(F.sum("claims").alias("claims"), _hash_sum("part").alias("fingerprint"))
