@@ -19,11 +19,16 @@ import numpy as np
 TRUST_BITS = 12
 FREQUENCY_BITS = 18  # of a group's total frequency; groups with very many different ids take more
 MOST_FREQUENCY_BITS = 20  # with the bits of trust, what a 32-bit word can tell apart
-CONTEXT_SLOTS = 10  # bits of the hashed contexts of a block
+CONTEXT_SLOTS = 9  # bits of the hashed contexts of a block
 LEARNING_SHIFT = 4
-BLOCK_IDS = 4096  # shorter blocks end before their predictions have learned much
+BLOCK_IDS = 2048  # shorter blocks learn less before they end; longer ones leave fewer to advance together
 
 _WORD, _LOW_WORD = np.uint64(32), np.uint64(0xFFFFFFFF)
+_ONE, _TWO, _THREE, _HALF_WORD = np.uint32(1), np.uint32(2), np.uint32(3), np.uint32(16)
+_SLOT, _SPREAD, _HIGH = np.uint32((1 << CONTEXT_SLOTS) - 1), np.uint32(0x9E3779B1), np.uint32(32 - CONTEXT_SLOTS)
+_FULL_TRUST, _MOST_TRUST = np.uint32(1 << TRUST_BITS), np.uint32((1 << TRUST_BITS) - 4)
+_LEARNING, _GAIN = np.uint32(LEARNING_SHIFT), np.uint32((1 << 16 - LEARNING_SHIFT) - 1)
+_NOTHING = np.uint32(0xFFFFFFFC)  # a prediction that no symbol fulfils
 
 
 @dataclass
@@ -40,43 +45,45 @@ class CodedGroup:
 
 
 class _Mixture:
-    """The adaptive predictions of all blocks, as both directions of coding see them."""
+    """The adaptive predictions of all blocks, as both directions of coding see them.
+
+    All numbers are unsigned 32-bit ones, which array operations handle fastest.
+    """
 
     def __init__(self, blocks: int):
-        self.at1 = np.arange(blocks, dtype=np.int64) << CONTEXT_SLOTS
-        self.at16 = np.arange(blocks, dtype=np.int64) << 4
-        self.after1 = np.full(blocks << CONTEXT_SLOTS, -4, np.int32)  # predicted symbol << 2 | successes
-        self.after2 = np.full(blocks << CONTEXT_SLOTS, -4, np.int32)
-        self.trust2 = np.full(blocks << 4, 1 << 13, np.int64)  # of 2**16, by the successes of both
-        self.trust1 = np.full(blocks << 4, 1 << 13, np.int64)
-        self.last = np.zeros(blocks, np.int64)
-        self.before = np.zeros(blocks, np.int64)
+        self.at = np.arange(blocks) << CONTEXT_SLOTS
+        self.at16 = np.arange(blocks) << 4
+        self.after1 = np.full(blocks << CONTEXT_SLOTS, _NOTHING, np.uint32)  # predicted symbol << 2 | successes
+        self.after2 = np.full(blocks << CONTEXT_SLOTS, _NOTHING, np.uint32)
+        self.trust2 = np.full(blocks << 4, 1 << 13, np.uint32)  # of 2**16, by the successes of both
+        self.trust1 = np.full(blocks << 4, 1 << 13, np.uint32)
+        self.last = np.zeros(blocks, np.uint32)
+        self.before = np.zeros(blocks, np.uint32)
 
     def predict(self) -> None:
         """Look up both predictions and the shares ``w2``, ``w1`` and ``w0`` of 2**TRUST_BITS."""
-        mask = (1 << CONTEXT_SLOTS) - 1
-        self.slot1 = self.at1 + ((self.last * 40503 >> 5) & mask)
-        self.slot2 = self.at1 + (((self.last * 40503 + self.before * 60493) >> 4) & mask)
-        held1, held2 = self.after1[self.slot1], self.after2[self.slot2]
-        self.guess1, self.guess2 = held1 >> 2, held2 >> 2
-        self.sure1, self.sure2 = held1 & 3, held2 & 3
-        self.cell = self.at16 + (self.sure2 << 2 | self.sure1)
-        self.raw2, self.raw1 = self.trust2[self.cell], self.trust1[self.cell]
-        full = 1 << TRUST_BITS
-        self.w2 = (self.raw2 * (full - 4) >> 16) + 1
-        rest = full - self.w2
-        self.w1 = ((rest - 2) * self.raw1 >> 16) + 1
+        self.slot1 = self.at + (self.last & _SLOT)
+        self.slot2 = self.at + ((self.last * _SPREAD + self.before >> _HIGH) & _SLOT)
+        held1, held2 = self.after1.take(self.slot1, mode="clip"), self.after2.take(self.slot2, mode="clip")
+        self.guess1, self.guess2 = held1 >> _TWO, held2 >> _TWO
+        self.sure1, self.sure2 = held1 & _THREE, held2 & _THREE
+        self.cell = self.at16 + (self.sure2 << _TWO | self.sure1)
+        self.raw2, self.raw1 = self.trust2.take(self.cell, mode="clip"), self.trust1.take(self.cell, mode="clip")
+        self.w2 = (self.raw2 * _MOST_TRUST >> _HALF_WORD) + _ONE
+        rest = _FULL_TRUST - self.w2
+        self.w1 = ((rest - _TWO) * self.raw1 >> _HALF_WORD) + _ONE
         self.w0 = rest - self.w1
 
     def learn(self, symbol: np.ndarray, hit2: np.ndarray, same1: np.ndarray) -> None:
         """Adjust predictions and trust to the symbol that came."""
-        self.trust2[self.cell] = self.raw2 + ((hit2 * 65535 - self.raw2) >> LEARNING_SHIFT)
-        change = ((same1 * 65535 - self.raw1) >> LEARNING_SHIFT) * ~hit2
-        self.trust1[self.cell] = self.raw1 + change
-        fresh = symbol << 2
-        self.after2[self.slot2] = fresh + np.minimum(self.sure2 + 1, 3) * hit2
-        self.after1[self.slot1] = fresh + np.minimum(self.sure1 + 1, 3) * same1
-        self.before, self.last = self.last, symbol.astype(np.int64)
+        self.trust2[self.cell] = self.raw2 - (self.raw2 >> _LEARNING) + hit2 * _GAIN
+        # The second prediction is only asked where the first fails.
+        change = self.raw1 - (self.raw1 >> _LEARNING) + same1 * _GAIN
+        self.trust1[self.cell] = np.where(hit2, self.raw1, change)
+        fresh = symbol << _TWO
+        self.after2[self.slot2] = fresh + np.minimum(self.sure2 + _ONE, _THREE) * hit2
+        self.after1[self.slot1] = fresh + np.minimum(self.sure1 + _ONE, _THREE) * same1
+        self.before, self.last = self.last, symbol
 
 
 def _frequency_table(counts: np.ndarray) -> np.ndarray:
@@ -89,6 +96,12 @@ def _frequency_table(counts: np.ndarray) -> np.ndarray:
     return shares
 
 
+def _intervals(shares: np.ndarray) -> tuple[np.uint32, np.ndarray, np.ndarray]:
+    """Bits of the total share, and where each symbol's share starts and how long it is."""
+    ends = np.cumsum(shares)
+    return np.uint32(int(ends[-1]).bit_length() - 1), (ends - shares).astype(np.uint32), shares.astype(np.uint32)
+
+
 def encode(ids: np.ndarray) -> CodedGroup:
     """Code a non-empty array of unsigned 32-bit ids."""
     if ids.max() < 1 << 24:
@@ -98,12 +111,11 @@ def encode(ids: np.ndarray) -> CodedGroup:
     else:
         symbols, ranks, counts = np.unique(ids, return_inverse=True, return_counts=True)
     shares = _frequency_table(counts.astype(np.int64))
-    starts = np.concatenate([[0], np.cumsum(shares)[:-1]])
-    bits = int(shares.sum()).bit_length() - 1
-    total_bits = np.uint64(TRUST_BITS + bits)
+    bits, starts, widths = _intervals(shares)
+    total_bits = np.uint64(TRUST_BITS + int(bits))
     length = min(len(ids), BLOCK_IDS)
     blocks = -(-len(ids) // length)
-    padded = np.full(blocks * length, ranks[-1], np.int32)
+    padded = np.full(blocks * length, ranks[-1], np.uint32)
     padded[: len(ids)] = ranks
     steps = np.ascontiguousarray(padded.reshape(blocks, length).T)
 
@@ -114,12 +126,12 @@ def encode(ids: np.ndarray) -> CodedGroup:
         mixture.predict()
         hit2, same1 = symbol == mixture.guess2, symbol == mixture.guess1
         w2, w1, w0 = mixture.w2, mixture.w1, mixture.w0
-        start = np.where(same1, w2 << bits, (w2 + w1 << bits) + w0 * starts[symbol])
-        share = np.where(same1, w1 << bits, w0 * shares[symbol])
-        start, share = np.where(hit2, 0, start), np.where(hit2, w2 << bits, share)
+        first1 = w2 << bits
+        start = np.where(same1, first1, (w2 + w1 << bits) + w0 * starts.take(symbol, mode="clip")) * ~hit2
+        share = np.where(hit2, first1, np.where(same1, w1 << bits, w0 * widths.take(symbol, mode="clip")))
         unit = width >> total_bits
-        low += unit * start.view(np.uint64)
-        width = unit * share.view(np.uint64)
+        low += unit * start
+        width = unit * share
         narrow = np.flatnonzero(width <= _LOW_WORD)
         if len(narrow):
             at = low[narrow]
@@ -140,10 +152,9 @@ def encode(ids: np.ndarray) -> CodedGroup:
 def decode(group: CodedGroup) -> np.ndarray:
     """The ids of a coded group; raises ``ValueError`` if a block's checksum does not fit."""
     shares = group.frequencies.astype(np.int64)
-    starts = np.concatenate([[0], np.cumsum(shares)[:-1]])
-    bits = int(shares.sum()).bit_length() - 1
-    total_bits = np.uint64(TRUST_BITS + bits)
-    by_share = np.repeat(np.arange(len(shares), dtype=np.int32), shares)
+    bits, starts, widths = _intervals(shares)
+    total_bits = np.uint64(TRUST_BITS + int(bits))
+    by_share = np.repeat(np.arange(len(shares), dtype=np.uint32), shares)
     blocks, length = len(group.block_bytes), group.block_length
     sizes = np.asarray(group.block_bytes, np.int64) // 4
     words = np.zeros((blocks, int(sizes.max()) + 2), "<u4")
@@ -153,23 +164,23 @@ def decode(group: CodedGroup) -> np.ndarray:
     low, width = np.zeros(blocks, np.uint64), np.full(blocks, 2**64 - 1, np.uint64)
     ahead = words[:, 0].astype(np.uint64) << _WORD | words[:, 1]  # the coded number less ``low``
     filled = np.full(blocks, 2, np.int64)
-    steps = np.zeros((length, blocks), np.int32)
-    last = np.int64((1 << TRUST_BITS + bits) - 1)
+    steps = np.zeros((length, blocks), np.uint32)
+    last = np.uint64((1 << TRUST_BITS + int(bits)) - 1)
     for t in range(length):
         mixture.predict()
         w2, w1, w0 = mixture.w2, mixture.w1, mixture.w0
         unit = width >> total_bits
-        point = np.minimum((ahead // unit).view(np.int64), last)
+        point = np.minimum(ahead // unit, last).astype(np.uint32)
         first1, first0 = w2 << bits, w2 + w1 << bits
         hit2, behind = point < first1, point >= first0
-        symbol = by_share[np.where(behind, (point - first0) // w0, 0)]
-        start = np.where(behind, first0 + w0 * starts[symbol], np.where(hit2, 0, first1))
-        share = np.where(behind, w0 * shares[symbol], np.where(hit2, first1, w1 << bits))
+        symbol = by_share.take((point - first0) * behind // w0)
+        start = np.where(behind, first0 + w0 * starts.take(symbol, mode="clip"), first1 * ~hit2)
+        share = np.where(behind, w0 * widths.take(symbol, mode="clip"), np.where(hit2, first1, first0 - first1))
         symbol = np.where(behind, symbol, np.where(hit2, mixture.guess2, mixture.guess1))
-        before = unit * start.view(np.uint64)
+        before = unit * start
         low += before
         ahead -= before
-        width = unit * share.view(np.uint64)
+        width = unit * share
         narrow = np.flatnonzero(width <= _LOW_WORD)
         if len(narrow):
             at = low[narrow]

@@ -23,6 +23,19 @@ def test_coded_ids_round_trip():
     assert np.array_equal(token_codec.decode(token_codec.encode(every)), every)
 
 
+def test_predictions_stay_in_32_bits():
+    """Wider numbers would make every step of coding slower."""
+    mixture = token_codec._Mixture(3)
+    symbol = np.array([5, 0, (1 << 20) - 1], np.uint32)
+    for _ in range(6):
+        mixture.predict()
+        mixture.learn(symbol, symbol == mixture.guess2, symbol == mixture.guess1)
+    seen = (mixture.guess1, mixture.w0, mixture.w1, mixture.w2, mixture.trust1, mixture.trust2, mixture.last)
+    assert {a.dtype for a in seen} == {np.dtype(np.uint32)}
+    assert mixture.guess2.tolist() == symbol.tolist()
+    assert (mixture.w0 + mixture.w1 + mixture.w2 == 1 << token_codec.TRUST_BITS).all()
+
+
 def test_repeated_phrases_need_few_bits():
     dice = random.Random(1)
     phrases = [[dice.randrange(50_000) for _ in range(12)] for _ in range(40)]
